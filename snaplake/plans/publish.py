@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators.columns import col, require_columns
 from ..operators.quality import QualityError
 from ..session import work_dir
-from ..sources.lake import read_snapshot, snapshot_dir, write_partitioned, write_snapshot
+from ..sources.lake import path_exists, read_snapshot, snapshot_dir, write_partitioned, write_snapshot
 from ..sources.tables import read_table
 from ..functions.paths import SNAPSHOT_PREFIX
 from . import gold
@@ -117,50 +117,66 @@ def backfill_gold(silver_all: DataFrame, gold_root: str, top_n: int = gold.TOP_N
     """
     spark = silver_all.sparkSession
     require_columns(silver_all, (*REQUIRED, "snapshot_date"), "silver")
-    try:
+    done = []
+    if path_exists(spark, f"{gold_root}/{MANIFEST}"):
         done = [r["snapshot_date"] for r in published_snapshots(spark, gold_root).select("snapshot_date").distinct().collect()]
-    except Exception:
-        done = []
     todo = silver_all.where(~col("snapshot_date").isin(done)) if done else silver_all
-    dates = [r["snapshot_date"].isoformat() for r in todo.select("snapshot_date").distinct().collect()]
-    if dates:
-        for d in dates:
-            _manifest(spark, gold_root, d, {}, "building")
-        by = ("snapshot_date",)
-        dim, fact = gold.star(todo, by)
-        tables = {
-            DIM: dim,
-            FACT: fact,
-            GLOBAL: gold.global_by_year(fact, by),
-            TOP: gold.top_emitters(fact, top_n, by),
-            PER_CAPITA: gold.per_capita(fact, by),
-        }
-        for name, frame in tables.items():
-            parts = ["snapshot_date", "year"] if name == FACT else ["snapshot_date"]
-            (
-                frame.hint("rebalance", *parts)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*parts)
-                .parquet(f"{gold_root}/{name}")
-            )
-        counts = None
-        for name in GOLD_TABLES:
-            t = spark.read.parquet(f"{gold_root}/{name}").where(F.col("snapshot_date").cast("string").isin(dates))
-            c = t.groupBy(F.col("snapshot_date").cast("string").alias("snapshot_date")).agg(
-                F.count(F.lit(1)).alias("row_count")
-            ).withColumn("table_name", F.lit(name))
-            counts = c if counts is None else counts.unionByName(c)
-        manifest = counts.withColumn("status", F.lit("published"))
+    publish_snapshots(todo, gold_root, top_n)
+    return published_snapshots(spark, gold_root)
+
+
+def publish_snapshots(silver_rows: DataFrame, gold_root: str, top_n: int = gold.TOP_N) -> list[str]:
+    """(Re)build and publish gold for every snapshot present in ``silver_rows``
+    (which must hold all rows of those snapshots); returns their dates.
+
+    Each table is written in one job for all snapshots, partitioned by
+    snapshot (and year for the fact) with dynamic overwrite; manifests mark
+    the snapshots ``building`` first and ``published`` last.
+    """
+    spark = silver_rows.sparkSession
+    dates = sorted(r["snapshot_date"].isoformat() for r in silver_rows.select("snapshot_date").distinct().collect())
+    if not dates:
+        return dates
+    status_rows = [(d, t, 0, "building") for d in dates for t in GOLD_TABLES]
+    _write_manifests(spark.createDataFrame(status_rows, "snapshot_date string, table_name string, row_count long, status string"), gold_root)
+    by = ("snapshot_date",)
+    dim, fact = gold.star(silver_rows, by)
+    tables = {
+        DIM: dim,
+        FACT: fact,
+        GLOBAL: gold.global_by_year(fact, by),
+        TOP: gold.top_emitters(fact, top_n, by),
+        PER_CAPITA: gold.per_capita(fact, by),
+    }
+    for name, frame in tables.items():
+        parts = ["snapshot_date", "year"] if name == FACT else ["snapshot_date"]
         (
-            manifest.select("snapshot_date", "table_name", "row_count", "status")
-            .repartition(1)
+            frame.hint("rebalance", *parts)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date")
-            .parquet(f"{gold_root}/{MANIFEST}")
+            .partitionBy(*parts)
+            .parquet(f"{gold_root}/{name}")
         )
-    return published_snapshots(spark, gold_root)
+    counts = None
+    for name in GOLD_TABLES:
+        t = spark.read.parquet(f"{gold_root}/{name}").where(F.col("snapshot_date").cast("string").isin(dates))
+        c = t.groupBy(F.col("snapshot_date").cast("string").alias("snapshot_date")).agg(
+            F.count(F.lit(1)).alias("row_count")
+        ).withColumn("table_name", F.lit(name))
+        counts = c if counts is None else counts.unionByName(c)
+    _write_manifests(counts.withColumn("status", F.lit("published")), gold_root)
+    return dates
+
+
+def _write_manifests(manifest: DataFrame, gold_root: str) -> None:
+    (
+        manifest.select("snapshot_date", "table_name", "row_count", "status")
+        .repartition(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date")
+        .parquet(f"{gold_root}/{MANIFEST}")
+    )
 
 
 # ------------------------------------------------- queries over a data folder
