@@ -20,3 +20,19 @@ Subpackages:
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
+
+
+def _pickle_by_value() -> None:
+    """Ship this package's functions to Python workers by value.
+
+    The few steps that run Python on executors (landing file copies, name
+    folding) then need no installed copy of the package on the cluster.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()
