@@ -24,7 +24,7 @@ from ..operators.metrics import (
     sum_or_zero,
     top_n_with_ties,
 )
-from ..session import cut_lineage
+from ..session import cut_lineage, work_dir
 from ..sources.tables import read_table
 
 SNAPSHOT = "snapshot_date"
@@ -260,9 +260,27 @@ def build_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dimension(_silver(spark, data_dir))
 
 
-def build_fact_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emissions fact of every silver snapshot, keyed by its own dimension."""
-    return star(_silver(spark, data_dir))[1]
+def write_fact(fact: DataFrame, root: str, by: Sequence[str] = BY_SNAPSHOT) -> DataFrame:
+    """Write the fact with a directory per snapshot and year (replacing the
+    whole target, so no stale year survives) and read it back with the fact's
+    column order and types."""
+    parts = [*by, "year"]
+    fact.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(root)
+    written = fact.sparkSession.read.parquet(root)
+    measures = [c for c in written.columns if c not in (*parts, "country_sk")]
+    return written.select(
+        *[col(c).cast(fact.schema[c].dataType).alias(c) for c in by],
+        "country_sk",
+        col("year").cast("long").alias("year"),
+        *measures,
+    )
+
+
+def build_fact_emissions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Emissions fact of every silver snapshot, keyed by its own dimension and
+    written partitioned by snapshot and year."""
+    fact = star(_silver(spark, data_dir))[1]
+    return write_fact(fact, target or work_dir(spark, "fact_emissions"))
 
 
 def global_emissions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,10 +120,7 @@ def late_files(files: DataFrame) -> DataFrame:
         "snapshot_date",
         "next_date",
         mod.alias("modification_time"),
-        F.floor(
-            (F.unix_micros(mod.cast("timestamp")) - F.unix_micros(F.col("snapshot_date").cast("timestamp_ntz").cast("timestamp")))
-            / F.lit(86_400_000_000)
-        )
+        F.timestamp_diff("DAY", F.col("snapshot_date").cast("timestamp_ntz"), mod)
         .cast("long")
         .alias("days_late"),
     )

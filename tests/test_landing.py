@@ -253,3 +253,29 @@ def test_schema_changes_and_type_inference(spark, sf001):
     }
     assert types[("2026-10-05", "country")] == "string"
     assert types[("2026-10-05", "co2")] == "double"
+
+
+def test_late_files_whole_days(spark):
+    import datetime as dt
+
+    # Made-up listing: one file written 20 days and 5 hours after its snapshot,
+    # one on time, and one just before the next snapshot's date.
+    rows = [
+        ("b/snapshot_date=2024-01-01/a.csv", dt.datetime(2024, 1, 21, 5), 1),
+        ("b/snapshot_date=2024-01-10/b.csv", dt.datetime(2024, 1, 10, 1), 1),
+        ("b/snapshot_date=2024-01-01/c.csv", dt.datetime(2024, 1, 9, 23), 1),
+        ("b/snapshot_date=latest/d.csv", dt.datetime(2024, 3, 1), 1),
+    ]
+    files = spark.createDataFrame(rows, "path string, modification_time timestamp_ntz, length long")
+    got = [(r["path"], str(r["next_date"]), r["days_late"]) for r in landing.late_files(files).collect()]
+    assert got == [("b/snapshot_date=2024-01-01/a.csv", "2024-01-10", 20)]
+
+
+def test_fact_is_written_by_snapshot_and_year(spark, sf0001, scratch):
+    fact = gold.build_fact_emissions(spark, sf0001, scratch)
+    assert fact.columns[:3] == ["snapshot_date", "country_sk", "year"]
+    snaps = [d for d in os.listdir(scratch) if d.startswith("snapshot_date=")]
+    assert snaps and all(
+        any(y.startswith("year=") for y in os.listdir(os.path.join(scratch, s))) for s in snaps
+    )
+    assert fact.count() == read_table(spark, sf0001, "emission_snapshots").count()
