@@ -19,7 +19,6 @@ from ..operators.keys import lookup_key, surrogate_keys
 from ..operators.metrics import (
     dense_rank_within,
     distinct_count,
-    group_aggregate,
     mean_of,
     sum_or_zero,
     top_n_with_ties,
@@ -111,12 +110,11 @@ def global_by_year(fact: DataFrame, by: Sequence[str] = BY_SNAPSHOT, keyed_only:
 
 
 def country_year_totals(fact: DataFrame, by: Sequence[str] = BY_SNAPSHOT, measure: str = "co2") -> DataFrame:
-    """Summed ``measure`` (0 when all null) per snapshot, year and non-null key."""
-    return group_aggregate(
-        fact.select(*[col(c) for c in by], "year", "country_sk", col(measure)),
-        [*by, "year", "country_sk"],
-        total_co2=sum_or_zero(measure),
-    )
+    """Summed ``measure`` (0 when all null) per snapshot, year and non-null key.
+    Only keyless rows are left out; every other key value, null included,
+    forms its own group."""
+    keyed = fact.where(col("country_sk").isNotNull())
+    return keyed.groupBy(*[col(c) for c in by], "year", "country_sk").agg(sum_or_zero(measure).alias("total_co2"))
 
 
 def top_emitters(fact: DataFrame, n: int = TOP_N, by: Sequence[str] = BY_SNAPSHOT) -> DataFrame:
@@ -146,11 +144,9 @@ def per_capita(
     keyed country, for groups whose mean population is above 0; rounded half
     to even at ``places``. No unit conversion unless ``scale`` says so."""
     require_columns(fact, ["co2", "population"], "fact")
-    g = group_aggregate(
-        fact.select(*[col(c) for c in by], "year", "country_sk", "co2", "population"),
-        [*by, "year", "country_sk"],
-        total=sum_or_zero("co2"),
-        pop=mean_of("population"),
+    keyed = fact.where(col("country_sk").isNotNull())
+    g = keyed.groupBy(*[col(c) for c in by], "year", "country_sk").agg(
+        sum_or_zero("co2").alias("total"), mean_of("population").alias("pop")
     )
     value = positive_ratio(F.col("total") * F.lit(scale), F.col("pop"))
     return g.where(F.col("pop") > 0).select(
