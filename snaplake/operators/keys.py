@@ -129,6 +129,9 @@ def lookup_key(
                 F.lit(0)
             ),
         )
-        right = right.withColumn("__lk_salt", F.lit(0).cast("long"))
+        # Always 0, but derived from the data so the optimizer cannot fold it
+        # into a filter: the salt must stay an equi-join key to spread the
+        # keyless rows over the exchange.
+        right = right.withColumn("__lk_salt", F.pmod(F.xxhash64(F.col("__lk_key")), F.lit(1)))
         joined = salted.join(right, cond + [salted["__lk_salt"] == right["__lk_salt"]], "left").drop("__lk_salt")
     return joined.drop(*[f"__lk{i}" for i in range(len(on))]).withColumnRenamed("__lk_key", key)
