@@ -257,19 +257,16 @@ def build_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_fact(fact: DataFrame, root: str, by: Sequence[str] = BY_SNAPSHOT) -> DataFrame:
-    """Write the fact with a directory per snapshot and year (replacing the
-    whole target, so no stale year survives) and read it back with the fact's
-    column order and types."""
+    """Write the fact with a directory per snapshot and year, replacing the
+    whole target so no stale year survives, and return the rows written.
+
+    The result is the plan that was written (its dimension is checkpointed,
+    so keys are identical), not a re-read: listing thousands of year
+    directories again would cost more than recomputing the join.
+    """
     parts = [*by, "year"]
     fact.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(root)
-    written = fact.sparkSession.read.parquet(root)
-    measures = [c for c in written.columns if c not in (*parts, "country_sk")]
-    return written.select(
-        *[col(c).cast(fact.schema[c].dataType).alias(c) for c in by],
-        "country_sk",
-        col("year").cast("long").alias("year"),
-        *measures,
-    )
+    return fact
 
 
 def build_fact_emissions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

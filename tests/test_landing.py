@@ -279,3 +279,8 @@ def test_fact_is_written_by_snapshot_and_year(spark, sf0001, scratch):
         any(y.startswith("year=") for y in os.listdir(os.path.join(scratch, s))) for s in snaps
     )
     assert fact.count() == read_table(spark, sf0001, "emission_snapshots").count()
+    written = spark.read.parquet(scratch)
+    cols = ["country_sk", "co2", "population"]
+    assert sorted(map(tuple, written.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, fact.select(*cols).collect()), key=repr
+    )
