@@ -1,9 +1,10 @@
 """Keep gold current as silver rows arrive.
 
-Each micro-batch is first stored under its batch id (a replayed batch
-overwrites its own copy, so a restart never duplicates rows); then every
-snapshot the batch touched is rebuilt and republished from all of its rows
-seen so far, through the same publishing code as the batch backfill.
+Each micro-batch is first stored under its batch id and snapshot (a replayed
+batch overwrites its own copy, so a restart never duplicates rows); then
+every snapshot the batch touched is rebuilt and republished from all of its
+rows seen so far, read back by partition pruning, through the same
+publishing code as the batch backfill.
 """
 
 from __future__ import annotations
@@ -24,12 +25,20 @@ def run_gold_stream(silver_stream: DataFrame, gold_root: str, seen_root: str, ch
     spark = silver_stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{seen_root}/batch_id={batch_id}")
         dates = [r[SNAPSHOT] for r in batch.select(SNAPSHOT).distinct().collect()]
         if not dates:
             return
+        # Stored by batch (a replay overwrites its own copy) and by snapshot,
+        # so the rebuild below reads only the touched snapshots' directories.
+        batch.write.mode("overwrite").partitionBy(SNAPSHOT).parquet(f"{seen_root}/batch_id={batch_id}")
         session = batch.sparkSession
-        seen = session.read.parquet(seen_root).where(F.col(SNAPSHOT).isin(dates)).drop("batch_id")
+        seen = (
+            session.read.option("basePath", seen_root)
+            .parquet(seen_root)
+            .where(F.col(SNAPSHOT).isin(dates))
+            .drop("batch_id")
+            .withColumn(SNAPSHOT, F.col(SNAPSHOT).cast("date"))
+        )
         publish_snapshots(seen, gold_root)
 
     q = (

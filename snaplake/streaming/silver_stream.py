@@ -1,7 +1,8 @@
 """Turn newly landed CSV files into silver snapshots, continuously.
 
-Each micro-batch of landed files is stored under its batch id (replays
-overwrite their own copy). Every valid ISO snapshot the batch touched is then
+Each micro-batch of landed files is stored under its batch id and snapshot
+(replays overwrite their own copy); files under non-ISO snapshot directories
+are ignored. Every valid ISO snapshot the batch touched is then
 rebuilt in full from all of its files seen so far (the newest copy of each
 path), through the batch silver job, and its outcome is recorded: published,
 or the rule that failed. A failing snapshot writes nothing, and the final
@@ -38,17 +39,21 @@ def run_silver_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{seen_root}/batch_id={batch_id}")
-        touched = (
-            batch.select(iso_date(snapshot_of_path(F.col("path"))).alias("d"))
-            .where(F.col("d").isNotNull())
-            .distinct()
-            .collect()
-        )
-        dates = sorted(r["d"].isoformat() for r in touched)
+        tagged = batch.withColumn("__snapshot", iso_date(snapshot_of_path(F.col("path"))).cast("string"))
+        tagged = tagged.where(F.col("__snapshot").isNotNull())
+        dates = sorted(r["__snapshot"] for r in tagged.select("__snapshot").distinct().collect())
         if not dates:
             return
-        files = latest_copies(session.read.parquet(seen_root))
+        # Stored by batch (replays overwrite their own copy) and by snapshot,
+        # so each rebuild reads only its snapshot's files.
+        tagged.write.mode("overwrite").partitionBy("__snapshot").parquet(f"{seen_root}/batch_id={batch_id}")
+        seen = (
+            session.read.option("basePath", seen_root)
+            .parquet(seen_root)
+            .where(F.col("__snapshot").cast("string").isin(dates))
+            .drop("__snapshot")
+        )
+        files = latest_copies(seen)
         outcomes = []
         for d in dates:
             try:
