@@ -205,6 +205,41 @@ def continent_rollup(fact_with_continent: DataFrame, by: Sequence[str] = BY_SNAP
     )
 
 
+def emission_trends(fact: DataFrame, by: Sequence[str] = BY_SNAPSHOT) -> DataFrame:
+    """Per keyed country and year: the yearly total, the previous reported
+    year's total, the change between them and the running total since the
+    country's first year. One window group is one country's years in one
+    snapshot, bounded by the number of years."""
+    totals = country_year_totals(fact, by)
+    w = Window.partitionBy(*[col(c) for c in by], "country_sk").orderBy("year")
+    prev = F.lag("total_co2").over(w)
+    running = F.sum("total_co2").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return totals.select(
+        *[col(c) for c in by],
+        "year",
+        "country_sk",
+        "total_co2",
+        prev.alias("previous_total_co2"),
+        (F.col("total_co2") - prev).alias("change_co2"),
+        running.alias("cumulative_co2"),
+    )
+
+
+def snapshot_profile(silver: DataFrame, by: Sequence[str] = BY_SNAPSHOT) -> DataFrame:
+    """Shape of each silver snapshot in one aggregate: rows, keyed and keyless
+    rows, distinct codes, year span and missing co2 and population."""
+    return silver.groupBy(*[col(c) for c in by]).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(col("iso_code")).alias("keyed_rows"),
+        F.count_if(col("iso_code").isNull()).cast("long").alias("keyless_rows"),
+        F.count_distinct(col("iso_code")).cast("long").alias("units"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count_if(col("co2").isNull()).cast("long").alias("co2_missing"),
+        F.count_if(col("population").isNull()).cast("long").alias("population_missing"),
+    )
+
+
 # ------------------------------------------------------------- silver reports
 
 
@@ -331,6 +366,16 @@ def continent_emissions_by_year(spark: SparkSession, data_dir: str) -> DataFrame
     return continent_rollup(fact)
 
 
+def emissions_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change and cumulative co2 per snapshot and keyed country."""
+    return emission_trends(star(_silver(spark, data_dir))[1])
+
+
+def silver_snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, units, year span and missing measures of every silver snapshot."""
+    return snapshot_profile(_silver(spark, data_dir))
+
+
 def keyless_rows_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """co2 carried by rows without a code, per snapshot, year and name."""
     return keyless_rows(_silver(spark, data_dir))
@@ -459,3 +504,18 @@ KEYLESS_ROWS_BY_YEAR_SQL = """
 SELECT snapshot_date, year, country, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(co2) AS BIGINT) AS co2_rows, sum(co2) AS co2_sum
 FROM emission_snapshots WHERE iso_code IS NULL GROUP BY ALL"""
+
+EMISSIONS_TREND_BY_COUNTRY_SQL = f"""WITH {FACT_EMISSIONS_CTE}
+SELECT snapshot_date, year, country_sk, total_co2,
+       lag(total_co2) OVER w AS previous_total_co2,
+       total_co2 - lag(total_co2) OVER w AS change_co2,
+       sum(total_co2) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_co2
+FROM totals WINDOW w AS (PARTITION BY snapshot_date, country_sk ORDER BY year)"""
+
+SILVER_SNAPSHOT_PROFILE_SQL = """
+SELECT snapshot_date, CAST(count(*) AS BIGINT) AS rows, CAST(count(iso_code) AS BIGINT) AS keyed_rows,
+       CAST(count(*) FILTER (WHERE iso_code IS NULL) AS BIGINT) AS keyless_rows,
+       CAST(count(DISTINCT iso_code) AS BIGINT) AS units, min(year) AS first_year, max(year) AS last_year,
+       CAST(count(*) FILTER (WHERE co2 IS NULL) AS BIGINT) AS co2_missing,
+       CAST(count(*) FILTER (WHERE population IS NULL) AS BIGINT) AS population_missing
+FROM emission_snapshots GROUP BY snapshot_date"""

@@ -18,6 +18,8 @@ CASES = [
     (gold.fuel_mix_by_year, gold.FUEL_MIX_BY_YEAR_SQL, 1e-9),
     (gold.continent_emissions_by_year, gold.CONTINENT_EMISSIONS_BY_YEAR_SQL, 1e-9),
     (gold.keyless_rows_by_year, gold.KEYLESS_ROWS_BY_YEAR_SQL, 1e-9),
+    (gold.emissions_trend_by_country, gold.EMISSIONS_TREND_BY_COUNTRY_SQL, 1e-6),
+    (gold.silver_snapshot_profile, gold.SILVER_SNAPSHOT_PROFILE_SQL, 0.0),
 ]
 
 
