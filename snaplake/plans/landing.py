@@ -20,7 +20,7 @@ from ..functions.text import MISSING_TOKENS
 from ..operators.columns import ColumnError
 from ..operators.quality import QualityError, expect_non_empty, expect_true, quality_gate
 from ..session import work_dir
-from ..sources.csv_files import data_records, file_layout, header_collisions, typed_cells
+from ..sources.csv_files import data_records, file_headers, file_layout, header_collisions, typed_cells
 from ..sources.lake import read_snapshot, snapshot_dir, write_snapshot
 from ..sources.tables import read_table
 from .silver import FIRST_YEAR, as_of_date
@@ -132,7 +132,7 @@ def late_files(files: DataFrame) -> DataFrame:
 def header_names(files: DataFrame) -> DataFrame:
     """Per non-empty file and header position: raw name, normalized name and
     whether it collides with another position of the same file."""
-    layout = file_layout(files).where(F.col("raw_names").isNotNull())
+    layout = file_headers(files)
     zipped = F.arrays_zip(
         F.col("raw_names").alias("raw_name"),
         F.col("names").alias("column_name"),
@@ -180,7 +180,7 @@ def long_records(files: DataFrame) -> DataFrame:
 def schema_changes(files: DataFrame) -> DataFrame:
     """Normalized columns that appear or vanish between consecutive valid
     snapshots (each snapshot's columns are the union over its files)."""
-    layout = file_layout(files).where(F.col("raw_names").isNotNull())
+    layout = file_headers(files)
     cols = (
         layout.select(iso_date(F.col("snapshot")).alias("snapshot_date"), F.explode("names").alias("column_name"))
         .where(F.col("snapshot_date").isNotNull())
@@ -251,13 +251,37 @@ def snapshot_files(files: DataFrame, snapshot: str) -> DataFrame:
     return files.where(snapshot_of_path(F.col("path")) == F.lit(snapshot))
 
 
+def header_summary(files: DataFrame) -> tuple[list[str], str | None]:
+    """Union of normalized header names of the given files in first-seen
+    order, and a file whose headers collide after normalization (or None).
+    One job; a row per distinct name reaches the driver."""
+    heads = file_headers(files).withColumn(
+        "__collides", F.exists(header_collisions(F.col("names")), lambda x: x)
+    )
+    names = heads.select("path", "__collides", F.posexplode("names").alias("pos", "name"))
+    rows = (
+        names.groupBy("name")
+        .agg(
+            F.min(F.struct("path", "pos")).alias("at"),
+            F.max(F.when(F.col("__collides"), F.col("path"))).alias("bad"),
+        )
+        .collect()
+    )
+    rows.sort(key=lambda r: (r["at"]["path"], r["at"]["pos"]))
+    bad = next((r["bad"] for r in rows if r["bad"] is not None), None)
+    return [r["name"] for r in rows], bad
+
+
 def snapshot_columns(files: DataFrame) -> list[str]:
-    """Union of normalized header names of the given files, in first-seen order
-    (one small row per distinct name reaches the driver)."""
-    layout = file_layout(files).where(F.col("raw_names").isNotNull())
-    names = layout.select("path", F.posexplode("names").alias("pos", "name"))
-    first = names.groupBy("name").agg(F.min(F.struct("path", "pos")).alias("at")).orderBy("at").collect()
-    return [r["name"] for r in first]
+    """Union of normalized header names of the given files, in first-seen order."""
+    return header_summary(files)[0]
+
+
+def check_headers(files: DataFrame) -> None:
+    """Raise when two headers of one file normalize to the same name."""
+    bad = header_summary(files)[1]
+    if bad is not None:
+        raise CsvReadError(f"headers of {bad} collide after normalization")
 
 
 def parse_snapshot(files: DataFrame, snapshot: str, columns=CSV_COLUMNS) -> DataFrame:
@@ -279,14 +303,6 @@ def parse_rules():
     ]
 
 
-def check_headers(files: DataFrame) -> None:
-    """Raise when two headers of one file normalize to the same name."""
-    layout = file_layout(files).where(F.col("raw_names").isNotNull())
-    hit = layout.where(F.exists(header_collisions(F.col("names")), lambda x: x)).select("path").limit(1).collect()
-    if hit:
-        raise CsvReadError(f"headers of {hit[0]['path']} collide after normalization")
-
-
 def read_snapshot_csv(files: DataFrame, snapshot: str) -> DataFrame:
     """Parse one snapshot's CSV files into the fixed landed columns; raises
     :class:`CsvReadError` on a long record or a non-numeric measure."""
@@ -398,15 +414,14 @@ def silver_from_csv(
     emptiness, year range, negative co2) share one aggregate, run in that
     order before anything is written.
     """
-    date = snapshot or resolve_snapshot(files)
-    if snapshot is not None:
-        resolve_snapshot(files, snapshot)
+    date = resolve_snapshot(files, snapshot)
     mine = snapshot_files(files, date)
-    present = snapshot_columns(mine)
+    present, collided = header_summary(mine)
     missing = [c for c in ("country", "year") if c not in present]
     if missing:
         raise ColumnError(f"snapshot {date} lacks required columns: {', '.join(missing)}")
-    check_headers(mine)
+    if collided is not None:
+        raise CsvReadError(f"headers of {collided} collide after normalization")
     columns = [c for c in CSV_COLUMNS if c in present] + [c for c in present if c not in CSV_COLUMNS]
     typed = parse_snapshot(files, date, columns)
     year_text = F.col("year")
