@@ -18,7 +18,7 @@ from ..functions.numbers import OUTCOME_ERROR, coercion_outcome, whole_number
 from ..functions.paths import SNAPSHOT_PREFIX, file_name, is_iso_date, iso_date, snapshot_of_path
 from ..functions.text import MISSING_TOKENS
 from ..operators.columns import ColumnError
-from ..operators.quality import QualityError, expect_non_empty, expect_true, quality_gate
+from ..operators.quality import expect_non_empty, expect_true, quality_gate
 from ..session import work_dir
 from ..sources.csv_files import data_records, file_headers, file_layout, header_collisions, typed_cells
 from ..sources.lake import read_snapshot, snapshot_dir, write_snapshot
@@ -304,14 +304,26 @@ def parse_rules():
 
 
 def read_snapshot_csv(files: DataFrame, snapshot: str) -> DataFrame:
-    """Parse one snapshot's CSV files into the fixed landed columns; raises
-    :class:`CsvReadError` on a long record or a non-numeric measure."""
+    """Parse one snapshot's CSV files into the fixed landed columns.
+
+    Fails fast like Spark's own CSV reader in FAILFAST mode: the first record
+    longer than its header, or a number column holding a non-numeric cell,
+    raises when the result is computed. Validation rides along with the
+    parse, so the files are parsed once.
+    """
     typed = parse_snapshot(files, snapshot)
-    try:
-        quality_gate(typed, parse_rules())
-    except QualityError as err:
-        raise CsvReadError(f"snapshot {snapshot}: {err}") from err
-    return typed.select(*CSV_COLUMNS)
+    long_record = F.col("__fields") > F.col("__header_fields")
+    non_numeric = F.col("__bad_numbers") > 0
+    problem = F.concat(
+        F.lit(f"snapshot {snapshot}: "),
+        F.when(long_record, F.lit("record longer than its header")).otherwise(F.lit("non-numeric measure")),
+        F.lit(" in "),
+        F.col("path"),
+        F.lit(" record "),
+        F.col("record_no").cast("string"),
+    )
+    checked = typed.where(F.when(long_record | non_numeric, F.raise_error(problem)).otherwise(F.lit(True)))
+    return checked.select(*CSV_COLUMNS)
 
 
 # ------------------------------------------------------------ landing

@@ -79,8 +79,8 @@ def test_read_landed_csv_matches_standard_library(spark, landed):
 
 def test_long_record_fails_the_read(spark, landed):
     d, _ = landed
-    with pytest.raises(landing.CsvReadError):
-        landing.read_landed_csv(spark, d, "2025-07-01")
+    with pytest.raises(Exception, match="record longer than its header"):
+        landing.read_landed_csv(spark, d, "2025-07-01").count()
 
 
 LISTING_CASES = [
