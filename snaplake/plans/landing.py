@@ -365,7 +365,18 @@ def land_files(files: DataFrame, source_segment: str, bronze_root: str, landed_o
             yield pd.DataFrame(out, columns=["file_name", "length"])
 
     manifest = src.select("file_name", "content").mapInPandas(write_batches, "file_name string, length long")
-    rows = manifest.collect()  # one small row per landed file
+    # One file per Arrow batch: a batch holds whole file contents, so the
+    # default of thousands of rows per batch could hold gigabytes at once.
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "1")
+    try:
+        rows = manifest.collect()  # one small row per landed file
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
     day = dt.date.fromisoformat(landed_on)
     listing = spark.createDataFrame(
         [(r["file_name"], int(r["length"]), day) for r in rows], "file_name string, length long, landed_on date"
