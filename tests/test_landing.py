@@ -96,6 +96,11 @@ def test_listing_matches_reference_sql(spark, sf001, query, sql):
     assert_matches_sql(query(spark, sf001), sf001, sql)
 
 
+@pytest.mark.parametrize("query,sql", LISTING_CASES, ids=[c[0].__name__ for c in LISTING_CASES])
+def test_listing_on_odd_rows(spark, odd_dir, query, sql):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+
+
 def test_resolve_requested_and_missing(spark, sf001):
     files = read_table(spark, sf001, "landed_files")
     assert landing.resolve_snapshot(files, "2024-04-02") == "2024-04-02"
