@@ -150,13 +150,15 @@ def publish_snapshots(silver_rows: DataFrame, gold_root: str, top_n: int = gold.
     }
     for name, frame in tables.items():
         parts = ["snapshot_date", "year"] if name == FACT else ["snapshot_date"]
-        (
-            frame.hint("rebalance", *parts)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*parts)
-            .parquet(f"{gold_root}/{name}")
-        )
+        target = f"{gold_root}/{name}"
+        writer = frame.hint("rebalance", *parts).write.partitionBy(*parts)
+        if path_exists(spark, target):
+            # Replace only the snapshots being built; others stay published.
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+        else:
+            # Nothing to replace yet: a plain write skips the per-partition
+            # renames of a dynamic overwrite.
+            writer.mode("errorifexists").parquet(target)
     counts = None
     for name in GOLD_TABLES:
         t = spark.read.parquet(f"{gold_root}/{name}").where(F.col("snapshot_date").cast("string").isin(dates))
