@@ -168,7 +168,7 @@ def raw_shape(files: DataFrame) -> DataFrame:
 
 def long_records(files: DataFrame) -> DataFrame:
     """Data records with more fields than their file's header."""
-    recs = data_records(file_layout(files).where(F.col("raw_names").isNotNull()))
+    recs = data_records(file_layout(files))
     return recs.select(
         "path",
         "record_no",
@@ -215,7 +215,7 @@ def inferred_types(files: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     gaps is double, a boolean column with gaps is string, an all-missing
     column is double. Cells are counted per class in one partial-combined
     aggregate."""
-    recs = data_records(file_layout(files).where(F.col("raw_names").isNotNull()))
+    recs = data_records(file_layout(files))
     cells = recs.select(
         "snapshot",
         F.posexplode(F.arrays_zip(F.col("names").alias("n"), F.col("fields").alias("v"))).alias("pos", "c"),
@@ -284,13 +284,14 @@ def check_headers(files: DataFrame) -> None:
         raise CsvReadError(f"headers of {bad} collide after normalization")
 
 
-def parse_snapshot(files: DataFrame, snapshot: str, columns=CSV_COLUMNS) -> DataFrame:
+def parse_snapshot(files: DataFrame, snapshot: str, columns=CSV_COLUMNS, strict: bool = False) -> DataFrame:
     """Rows of every file of one snapshot, typed: text columns as strings,
-    every other column as double. Carries the checks of :func:`check_parse`."""
-    recs = data_records(file_layout(snapshot_files(files, snapshot)).where(F.col("raw_names").isNotNull()))
+    every other column as double. Carries the columns :func:`parse_rules` checks;
+    ``strict`` makes a non-numeric cell raise instead of being counted."""
+    recs = data_records(file_layout(snapshot_files(files, snapshot)))
     texts = [c for c in columns if c in TEXT_COLUMNS]
     numbers = [c for c in columns if c not in TEXT_COLUMNS]
-    typed = typed_cells(recs, texts, numbers)
+    typed = typed_cells(recs, texts, numbers, strict=strict)
     return typed
 
 
@@ -306,23 +307,22 @@ def parse_rules():
 def read_snapshot_csv(files: DataFrame, snapshot: str) -> DataFrame:
     """Parse one snapshot's CSV files into the fixed landed columns.
 
-    Fails fast like Spark's own CSV reader in FAILFAST mode: the first record
-    longer than its header, or a number column holding a non-numeric cell,
-    raises when the result is computed. Validation rides along with the
-    parse, so the files are parsed once.
+    Fails fast like Spark's own CSV reader in FAILFAST mode: a record longer
+    than its header raises whenever rows are produced (a count included),
+    and a number column holding a non-numeric cell raises when that column
+    is computed. Both checks ride along with the single parse: the long
+    record check compares two array sizes, and the number check is part of
+    each number column's own parse.
     """
-    typed = parse_snapshot(files, snapshot)
+    typed = parse_snapshot(files, snapshot, strict=True)
     long_record = F.col("__fields") > F.col("__header_fields")
-    non_numeric = F.col("__bad_numbers") > 0
     problem = F.concat(
-        F.lit(f"snapshot {snapshot}: "),
-        F.when(long_record, F.lit("record longer than its header")).otherwise(F.lit("non-numeric measure")),
-        F.lit(" in "),
+        F.lit(f"snapshot {snapshot}: record longer than its header in "),
         F.col("path"),
         F.lit(" record "),
         F.col("record_no").cast("string"),
     )
-    checked = typed.where(F.when(long_record | non_numeric, F.raise_error(problem)).otherwise(F.lit(True)))
+    checked = typed.where(F.when(long_record, F.raise_error(problem)).otherwise(F.lit(True)))
     return checked.select(*CSV_COLUMNS)
 
 
