@@ -137,3 +137,12 @@ def test_silver_stream_equals_batch_silver(spark, sf0001, scratch):
 def test_table_path_is_under_the_data_folder(sf001):
     assert table_path(sf001, "orders").startswith(sf001)
     assert duckdb_result(sf001, "SELECT 1 AS x").iloc[0, 0] == 1
+
+
+def test_stream_reads_a_table_stored_as_part_files(spark, sf001, scratch):
+    data = f"{scratch}/table-dir"
+    rows = read_table(spark, sf001, "emission_rows_raw")
+    rows.repartition(4).write.parquet(table_path(data, "emission_rows_raw"))
+    got = gate_stream.gate_monitor_stream(spark, data, "2026-12-31")
+    expect = silver.gate_report(silver.clean_cells(rows), 2026)
+    assert_same_rows(got.toPandas(), expect.toPandas())
