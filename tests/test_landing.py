@@ -289,3 +289,25 @@ def test_fact_is_written_by_snapshot_and_year(spark, sf0001, scratch):
     assert sorted(map(tuple, written.select(*cols).collect()), key=repr) == sorted(
         map(tuple, fact.select(*cols).collect()), key=repr
     )
+
+
+def test_read_skips_empty_and_header_only_files(spark):
+    odd = 'Country, Year ,CO2\r\n"Elbonia, North",1990,1.5\r\n\r\nArcadia,1991\r\n"Two\nlines",NA,2\r\n'
+    files = _files(
+        spark,
+        ("bronze/snapshot_date=2024-01-15/empty.csv", ""),
+        ("bronze/snapshot_date=2024-01-15/head.csv", "country,year,co2\n"),
+        ("bronze/snapshot_date=2024-01-15/a.csv", odd),
+        ("bronze/snapshot_date=2024-02-01/b.csv", "country,year\nOther,2000\n"),
+    )
+    df = landing.read_snapshot_csv(files, "2024-01-15")
+    assert df.count() == 3
+    co2 = landing.CSV_COLUMNS.index("co2")
+    got = sorted((r["country"], r["year"], r[co2]) for r in df.collect())
+    assert got == [("Arcadia", "1991", None), ("Elbonia, North", "1990", 1.5), ("Two\nlines", None, 2.0)]
+
+
+def test_read_fails_on_a_non_numeric_measure(spark):
+    files = _files(spark, ("bronze/snapshot_date=2024-01-15/a.csv", "country,year,co2\nA,1990,lots\n"))
+    with pytest.raises(Exception, match="non-numeric co2"):
+        landing.read_snapshot_csv(files, "2024-01-15").collect()
