@@ -12,6 +12,7 @@ from .columns import (
     require_columns,
     select_columns,
 )
+from .history import consecutive_steps, pair_with_previous
 from .keys import DuplicateKeyError, lookup_key, surrogate_keys
 from .metrics import dense_rank_within, distinct_count, group_aggregate, mean_of, sum_or_zero, top_n_with_ties
 from .quality import (
@@ -35,6 +36,7 @@ __all__ = [
     "QualityError",
     "Rule",
     "col",
+    "consecutive_steps",
     "dense_rank_within",
     "distinct_count",
     "drop_incomplete",
@@ -52,6 +54,7 @@ __all__ = [
     "move_to_front",
     "nans_to_nulls",
     "normalize_columns",
+    "pair_with_previous",
     "profile_shape",
     "quality_gate",
     "rename_columns",

@@ -3,10 +3,11 @@ and a cross-snapshot unit dimension."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.columns import col
+from ..operators.history import consecutive_steps, pair_with_previous
 from ..operators.keys import surrogate_keys
 from ..sources.tables import read_table
 
@@ -53,40 +54,19 @@ def revisions(silver: DataFrame) -> DataFrame:
     """Unit-years whose co2 was added, removed or revised between consecutive
     snapshots.
 
-    Values are summed per snapshot, code and year; each snapshot's values are
-    re-keyed to the next snapshot date (a one-row-per-snapshot mapping, which
-    stays tiny and is broadcast) and full-outer-joined with that snapshot's
-    values on (snapshot, code, year).
+    Values are summed per snapshot, code and year in one pass, then paired
+    with the previous snapshot's values by :func:`pair_with_previous` (one
+    grouping, no join of the values with themselves).
     """
     vals = (
         silver.where(col("iso_code").isNotNull())
         .groupBy(SNAPSHOT, "iso_code", "year")
         .agg(F.sum(col("co2")).alias("co2"))
     )
-    dates = silver.select(SNAPSHOT).distinct()
-    steps = dates.select(
-        F.col(SNAPSHOT).alias("__old"), F.lead(SNAPSHOT).over(Window.orderBy(SNAPSHOT)).alias("__new")
-    ).where(F.col("__new").isNotNull())
-    new = vals.join(F.broadcast(steps), vals[SNAPSHOT] == steps["__new"]).select(
-        F.col("__new").alias(SNAPSHOT),
-        F.col("__old").alias("previous_date"),
-        "iso_code",
-        "year",
-        F.col("co2").alias("new_co2"),
-        F.lit(True).alias("__in_new"),
-    )
-    old = vals.join(F.broadcast(steps), vals[SNAPSHOT] == steps["__old"]).select(
-        F.col("__new").alias(SNAPSHOT),
-        F.col("__old").alias("previous_date"),
-        "iso_code",
-        "year",
-        F.col("co2").alias("old_co2"),
-        F.lit(True).alias("__in_old"),
-    )
-    both = old.join(new, [SNAPSHOT, "previous_date", "iso_code", "year"], "full_outer")
+    both = pair_with_previous(vals, consecutive_steps(silver, SNAPSHOT), SNAPSHOT, ["iso_code", "year"], ["co2"])
     change = (
-        F.when(F.col("__in_old").isNull(), F.lit("added"))
-        .when(F.col("__in_new").isNull(), F.lit("removed"))
+        F.when(~F.col("in_old"), F.lit("added"))
+        .when(~F.col("in_new"), F.lit("removed"))
         .when(~F.col("old_co2").eqNullSafe(F.col("new_co2")), F.lit("revised"))
     )
     out = both.withColumn("change", change).where(F.col("change").isNotNull())

@@ -18,6 +18,7 @@ from ..functions.numbers import OUTCOME_ERROR, coercion_outcome, whole_number
 from ..functions.paths import SNAPSHOT_PREFIX, file_name, is_iso_date, iso_date, snapshot_of_path
 from ..functions.text import MISSING_TOKENS
 from ..operators.columns import ColumnError
+from ..operators.history import consecutive_steps, pair_with_previous
 from ..operators.quality import expect_non_empty, expect_true, quality_gate
 from ..session import work_dir
 from ..sources.csv_files import data_records, file_headers, file_layout, header_collisions, typed_cells
@@ -179,30 +180,21 @@ def long_records(files: DataFrame) -> DataFrame:
 
 def schema_changes(files: DataFrame) -> DataFrame:
     """Normalized columns that appear or vanish between consecutive valid
-    snapshots (each snapshot's columns are the union over its files)."""
+    snapshots (each snapshot's columns are the union over its files).
+
+    Headers are read once; each snapshot's column set is paired with the
+    previous snapshot's by :func:`pair_with_previous`.
+    """
     layout = file_headers(files)
     cols = (
         layout.select(iso_date(F.col("snapshot")).alias("snapshot_date"), F.explode("names").alias("column_name"))
         .where(F.col("snapshot_date").isNotNull())
         .distinct()
     )
-    dates = files.select(iso_date(snapshot_of_path(F.col("path"))).alias("snapshot_date")).where(
-        F.col("snapshot_date").isNotNull()
-    ).distinct()
-    steps = dates.select(
-        F.col("snapshot_date").alias("__old"), F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("__new")
-    ).where(F.col("__new").isNotNull())
-    new = cols.join(F.broadcast(steps), cols["snapshot_date"] == steps["__new"]).select(
-        "__new", "__old", "column_name", F.lit(True).alias("__in_new")
-    )
-    old = cols.join(F.broadcast(steps), cols["snapshot_date"] == steps["__old"]).select(
-        "__new", "__old", "column_name", F.lit(True).alias("__in_old")
-    )
-    both = old.join(new, ["__new", "__old", "column_name"], "full_outer")
-    change = F.when(F.col("__in_old").isNull(), F.lit("added")).when(F.col("__in_new").isNull(), F.lit("removed"))
-    return both.where(change.isNotNull()).select(
-        F.col("__new").alias("snapshot_date"), F.col("__old").alias("previous_date"), "column_name", change.alias("change")
-    )
+    dates = files.select(iso_date(snapshot_of_path(F.col("path"))).alias("snapshot_date"))
+    both = pair_with_previous(cols, consecutive_steps(dates, "snapshot_date"), "snapshot_date", ["column_name"])
+    change = F.when(~F.col("in_old"), F.lit("added")).when(~F.col("in_new"), F.lit("removed"))
+    return both.where(change.isNotNull()).select("snapshot_date", "previous_date", "column_name", change.alias("change"))
 
 
 _INT_TEXT = r"^[+-]?[0-9]+$"

@@ -124,3 +124,41 @@ def test_without_continent_and_keys_shift(spark):
     shifted = gold.build_dimension(_panel(spark, base + [("Aaland", 2020, "AAA", "Europe", 1.0, 1.0)]), by=())
     new_keys = {r["country_id"]: r["country_sk"] for r in shifted.collect()}
     assert new_keys["AAA"] == 1 and all(new_keys[k] == v + 1 for k, v in keys.items())
+
+
+def test_pair_with_previous_matches_brute_force(spark):
+    import datetime as dt
+
+    from snaplake.operators import consecutive_steps, pair_with_previous
+
+    d1, d2, d3, d4 = (dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1), dt.date(2024, 4, 1))
+    rows = [
+        (d1, "A", 1.0),
+        (d1, "B", None),
+        (d1, "C", 3.0),
+        (d2, "A", 1.0),
+        (d2, "B", 2.0),
+        (d2, "D", float("nan")),
+        # d3 has no values at all; d4 brings A back.
+        (d4, "A", 5.0),
+    ]
+    values = spark.createDataFrame(rows, "d date, k string, v double")
+    dates = spark.createDataFrame([(d,) for d in (d1, d2, d3, d4, d1, None)], "d date")
+    got = pair_with_previous(values, consecutive_steps(dates, "d"), "d", ["k"], ["v"])
+
+    def norm(x):
+        return "nan" if isinstance(x, float) and x != x else x
+
+    by_date = {}
+    for d, k, v in rows:
+        by_date.setdefault(d, {})[k] = v
+    ordered = [d1, d2, d3, d4]
+    expect = set()
+    for old, new in zip(ordered, ordered[1:]):
+        o, n = by_date.get(old, {}), by_date.get(new, {})
+        for k in set(o) | set(n):
+            expect.add((new, old, k, norm(o.get(k)), norm(n.get(k)), k in o, k in n))
+    actual = {tuple(norm(x) for x in r) for r in got.collect()}
+    assert got.columns == ["d", "previous_date", "k", "old_v", "new_v", "in_old", "in_new"]
+    assert actual == expect
+    assert got.count() == len(expect)
