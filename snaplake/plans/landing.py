@@ -20,7 +20,7 @@ from ..functions.text import MISSING_TOKENS
 from ..operators.columns import ColumnError
 from ..operators.history import consecutive_steps, pair_with_previous
 from ..operators.quality import expect_non_empty, expect_true, quality_gate
-from ..session import work_dir
+from ..session import cut_lineage, work_dir
 from ..sources.csv_files import data_records, file_headers, file_layout, header_collisions, typed_cells
 from ..sources.lake import read_snapshot, snapshot_dir, write_snapshot
 from ..sources.tables import read_table
@@ -427,7 +427,9 @@ def silver_from_csv(
 
     All row checks (long records, non-numeric measures, fractional years,
     emptiness, year range, negative co2) share one aggregate, run in that
-    order before anything is written.
+    order before anything is written. The parsed rows are materialized once
+    in the shared checkpoint folder, so the gate and the write read typed
+    columns instead of parsing the CSV text twice.
     """
     date = resolve_snapshot(files, snapshot)
     mine = snapshot_files(files, date)
@@ -440,8 +442,8 @@ def silver_from_csv(
     columns = [c for c in CSV_COLUMNS if c in present] + [c for c in present if c not in CSV_COLUMNS]
     typed = parse_snapshot(files, date, columns)
     year_text = F.col("year")
-    typed = typed.withColumns(
-        {"year": whole_number(year_text), "__year_outcome": coercion_outcome(year_text)}
+    typed = cut_lineage(
+        typed.withColumns({"year": whole_number(year_text), "__year_outcome": coercion_outcome(year_text)})
     )
     kept = F.col("country").isNotNull() & F.col("year").isNotNull()
     year_max = as_of_date(as_of).year
