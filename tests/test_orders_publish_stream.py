@@ -146,3 +146,30 @@ def test_stream_reads_a_table_stored_as_part_files(spark, sf001, scratch):
     got = gate_stream.gate_monitor_stream(spark, data, "2026-12-31")
     expect = silver.gate_report(silver.clean_cells(rows), 2026)
     assert_same_rows(got.toPandas(), expect.toPandas())
+
+
+def test_silver_stream_survives_restart(spark, sf0001, scratch):
+    staged = f"{scratch}/staged"
+    schema, paths = _split_by_time(spark, sf0001, "landed_files", "modification_time", staged, 3)
+    live = f"{scratch}/live"
+    os.makedirs(live)
+    base = f"{scratch}/run"
+
+    def run():
+        return silver_stream.run_silver_stream(
+            stream_dir(spark, live + "/*", schema, 1), f"{base}/silver", f"{base}/work", f"{base}/ckpt", "2026-12-31"
+        )
+
+    shutil.copytree(paths[0], os.path.join(live, os.path.basename(paths[0])))
+    first = run().count()
+    for p in paths[1:]:
+        shutil.copytree(p, os.path.join(live, os.path.basename(p)))
+    final = run().toPandas()
+    # A restart with nothing new changes nothing.
+    again = run().toPandas()
+    whole = silver_stream.silver_stream_from_landing(spark, sf0001, as_of="2026-12-31").toPandas()
+    for df in (final, again, whole):
+        df["snapshot_date"] = df["snapshot_date"].astype(str)
+    assert first <= len(whole)
+    assert_same_rows(final, whole)
+    assert_same_rows(again, whole)
