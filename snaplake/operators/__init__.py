@@ -13,7 +13,7 @@ from .columns import (
     select_columns,
 )
 from .history import consecutive_steps, pair_with_previous
-from .keys import DuplicateKeyError, lookup_key, surrogate_keys
+from .keys import DuplicateKeyError, lookup_key, row_digest, surrogate_keys
 from .metrics import dense_rank_within, distinct_count, group_aggregate, mean_of, sum_or_zero, top_n_with_ties
 from .quality import (
     QualityError,
@@ -58,6 +58,7 @@ __all__ = [
     "profile_shape",
     "quality_gate",
     "rename_columns",
+    "row_digest",
     "require_columns",
     "select_columns",
     "sum_or_zero",

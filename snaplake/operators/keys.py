@@ -82,6 +82,23 @@ def surrogate_keys(
     return out.drop("__sk_id", "__sk_part", "__sk_local", "__sk_offset", "__sk_pos", "__sk_start")
 
 
+def row_digest(columns: Sequence[str], names: tuple[str, str] = ("__h1", "__h2")) -> list[Column]:
+    """Two independent 64-bit hashes of the values of ``columns``, to group
+    or shuffle rows by their content without moving the content itself.
+
+    Each value is hashed together with its null flag, so null in different
+    positions gives different digests (the hash alone skips nulls). Equal
+    rows by Spark's grouping rules get equal digests (0.0 and -0.0 hash
+    alike, as do all NaNs). Two different rows share a digest with
+    probability about 2^-128 per pair, so among 10^12 rows a false match
+    has probability below 10^-14.
+    """
+    parts: list[Column] = []
+    for c in columns:
+        parts += [col(c), col(c).isNull()]
+    return [F.xxhash64(F.lit(seed), *parts).alias(name) for seed, name in enumerate(names)]
+
+
 class DuplicateKeyError(ValueError):
     """A lookup key maps to more than one dimension row."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators.columns import col
 from ..operators.history import consecutive_steps, pair_with_previous
-from ..operators.keys import surrogate_keys
+from ..operators.keys import row_digest, surrogate_keys
 from ..sources.tables import read_table
 
 SNAPSHOT = "snapshot_date"
@@ -19,9 +19,13 @@ def duplicate_keys(silver: DataFrame, key: tuple[str, ...] = (SNAPSHOT, "country
     and distinct non-null co2 values they hold.
 
     Full rows are grouped first (null equals null), so a hot key is combined
-    map-side before it is shuffled.
+    map-side before it is shuffled. They are grouped by the key, co2 and a
+    128-bit digest of the whole row (see :func:`row_digest`), so the shuffle
+    carries those instead of every cell.
     """
-    full = silver.groupBy(*[col(c) for c in silver.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    full = silver.select(*[col(c) for c in key], col("co2"), *row_digest(silver.columns)).groupBy(
+        *[col(c) for c in key], "co2", "__h1", "__h2"
+    ).agg(F.count(F.lit(1)).alias("__n"))
     g = full.groupBy(*[col(c) for c in key]).agg(
         F.sum("__n").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),

@@ -162,3 +162,27 @@ def test_pair_with_previous_matches_brute_force(spark):
     assert got.columns == ["d", "previous_date", "k", "old_v", "new_v", "in_old", "in_new"]
     assert actual == expect
     assert got.count() == len(expect)
+
+
+def test_row_digest_groups_like_full_rows(spark):
+    from snaplake.operators import row_digest
+
+    long_note = "note " * 2000
+    rows = [
+        ("a", None, 1.0, long_note),
+        (None, "a", 1.0, long_note),
+        ("a", None, 1.0, long_note),
+        ("a", "", 0.0, None),
+        ("a", "", -0.0, None),
+        ("b", "b", float("nan"), "x"),
+        ("b", "b", float("nan"), "x"),
+        ("b", "b", None, "x"),
+        (None, None, None, None),
+        (None, None, None, None),
+    ]
+    df = spark.createDataFrame(rows, "s string, t string, x double, note string")
+    by_rows = sorted(r["count"] for r in df.groupBy(*df.columns).count().collect())
+    digests = df.select(*row_digest(df.columns))
+    by_digest = sorted(r["count"] for r in digests.groupBy("__h1", "__h2").count().collect())
+    assert by_digest == by_rows
+    assert len(by_rows) == 6
