@@ -152,18 +152,22 @@ def header_names(files: DataFrame) -> DataFrame:
 def raw_shape(files: DataFrame) -> DataFrame:
     """Per file (empty ones included): data records, header fields, and
     records shorter or longer than the header. Computed inside each file's
-    row with array functions, so no shuffle is needed."""
+    row with array functions, so no shuffle is needed; the field count of
+    every record is taken once, in a projection of its own, and both
+    comparisons read it."""
     from ..sources.csv_files import split_fields
 
     layout = file_layout(files)
+    widths = layout.select(
+        "path", "raw_names", "data", F.transform(F.col("data"), lambda r: F.size(split_fields(r))).alias("__widths")
+    )
     n_header = F.coalesce(F.size(F.col("raw_names")), F.lit(0))
-    widths = F.transform(F.col("data"), lambda r: F.size(split_fields(r)))
-    return layout.select(
+    return widths.select(
         "path",
         F.size("data").cast("long").alias("data_rows"),
         F.when(F.col("raw_names").isNull(), F.lit(0)).otherwise(n_header).cast("int").alias("columns"),
-        F.size(F.filter(widths, lambda w: w < n_header)).cast("long").alias("short_rows"),
-        F.size(F.filter(widths, lambda w: w > n_header)).cast("long").alias("long_rows"),
+        F.size(F.filter("__widths", lambda w: w < n_header)).cast("long").alias("short_rows"),
+        F.size(F.filter("__widths", lambda w: w > n_header)).cast("long").alias("long_rows"),
     )
 
 
