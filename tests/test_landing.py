@@ -311,3 +311,30 @@ def test_read_fails_on_a_non_numeric_measure(spark):
     files = _files(spark, ("bronze/snapshot_date=2024-01-15/a.csv", "country,year,co2\nA,1990,lots\n"))
     with pytest.raises(Exception, match="non-numeric co2"):
         landing.read_snapshot_csv(files, "2024-01-15").collect()
+
+
+def test_header_prefix_matches_whole_file_header(spark):
+    from pyspark.sql import functions as F
+
+    from snaplake.sources import csv_files
+
+    long_text = "x" * (csv_files.HEADER_PREFIX_BYTES + 100)
+    cases = [
+        "",
+        "a,b",
+        "a,b\n1,2\n",
+        "\r\n\na,b\r\n1",
+        '"h\nq",b\n1,2',
+        '"' + long_text + '",b\n1',
+        "a," + long_text + "\n1,2\n",
+        'a,"open' + long_text,
+        "é,ü\n1,2",
+    ]
+    df = spark.createDataFrame([(i, bytearray(c.encode())) for i, c in enumerate(cases)], "i int, content binary")
+    whole = F.regexp_extract(F.decode(F.col("content"), "UTF-8"), csv_files._HEADER_PATTERN, 1)
+    rows = df.select("i", csv_files.first_record(F.col("content")).alias("got"), whole.alias("want")).collect()
+    assert len(rows) == len(cases)
+    for r in rows:
+        assert r["got"] == r["want"], r["i"]
+    got = {r["i"]: r["got"] for r in rows}
+    assert got[0] == "" and got[2] == "a,b" and got[4] == '"h\nq",b'
