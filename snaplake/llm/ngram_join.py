@@ -160,12 +160,11 @@ def _link_tile(tile: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links_within(tile[ROW].to_numpy(), tile["label"].to_numpy(), sets), columns=["a", "b"], dtype="int64")
 
 
-def _compare(keys: DataFrame, labels: DataFrame, rows: DataFrame) -> DataFrame:
-    """Links between rows that share a key and have different labels."""
-    keys = keys.join(labels.withColumnRenamed("node", ROW), ROW, "left").withColumn("label", F.coalesce("label", ROW))
-    keys = stored(keys, "band-keys")
-    shared = (
-        keys.groupBy("key")
+def _tiles(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Tiles of rows that share a key, where not all are linked already."""
+    members = members.join(labels.withColumnRenamed("node", ROW), ROW, "left").withColumn("label", F.coalesce("label", ROW))
+    open_keys = (
+        members.groupBy("key")
         .agg(
             F.min("label").alias("low"), F.max("label").alias("high"), F.sum("n_shingles").alias("shingles"),
             F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64(ROW)).alias("digest"),
@@ -177,15 +176,12 @@ def _compare(keys: DataFrame, labels: DataFrame, rows: DataFrame) -> DataFrame:
     )
     # A large tile is cut in parts, and every two parts meet in a tile.
     part = F.pmod(F.xxhash64(F.lit(3), ROW), F.col("parts")).cast("int")
-    members = keys.join(shared, "key").withColumn("part", part)
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    members = members.select("key", ROW, "label", "part", other)
-    tiles = stored(
-        members.select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), ROW, "label"), "tiles"
+    return (
+        members.join(open_keys, "key")
+        .select("key", ROW, "label", part.alias("part"), other)
+        .select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), ROW, "label")
     )
-    wanted = rows.select(ROW, "text").join(tiles.select(ROW).distinct(), ROW)
-    sets = wanted.select(ROW, "text").mapInArrow(_set_bytes, f"{ROW} long, shingles binary")
-    return tiles.join(sets, ROW).groupBy("key", "x", "y").applyInPandas(_link_tile, "a long, b long")
 
 
 def near_copies(rows: DataFrame) -> DataFrame:
@@ -202,11 +198,18 @@ def near_copies(rows: DataFrame) -> DataFrame:
     sets = stored(texts.mapInArrow(_describe, schema), "shingle-sets")
     classes = sets.where("n_shingles > 0").groupBy("d1", "d2", "n_shingles").agg(F.min(ROW).alias("first"))
     classes = stored(classes, "set-classes")
-    one_each = sets.join(classes.select(F.col("first").alias(ROW)), ROW, "left_semi")
+    keys = sets.join(classes.select(F.col("first").alias(ROW)), ROW, "left_semi").select(
+        ROW, "n_shingles", F.posexplode("keys").alias("band", "key")
+    )
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    members = stored(keys.join(shared, "key", "left_semi"), "shared-bands")
+    # The rows to compare grow with the corpus, so they are never broadcast.
+    wanted = rows.select(ROW, "text").join(members.select(ROW).distinct().hint("merge"), ROW).select(ROW, "text")
+    shingles = stored(wanted.mapInArrow(_set_bytes, f"{ROW} long, shingles binary"), "compared-sets")
     links, labels = None, classes.sparkSession.createDataFrame([], "node long, label long")
-    for low, high in ((0, FIRST_BANDS), (FIRST_BANDS, BANDS)):
-        keys = one_each.select(ROW, "n_shingles", F.explode(F.slice("keys", low + 1, high - low)).alias("key"))
-        new = stored(_compare(keys, labels, rows), "near-links")
+    for bands in (F.col("band") < FIRST_BANDS, F.col("band") >= FIRST_BANDS):
+        tiles = _tiles(members.where(bands), labels).join(shingles, ROW)
+        new = stored(tiles.groupBy("key", "x", "y").applyInPandas(_link_tile, "a long, b long"), "near-links")
         links = new if links is None else links.unionByName(new)
         labels = connected_components(links)
     placed = (
