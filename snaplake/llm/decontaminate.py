@@ -33,16 +33,16 @@ FOUND_SCHEMA = (
 )
 
 
-def sorted_suffixes(tokens: np.ndarray, depth: int) -> np.ndarray:
+def sorted_suffixes(tokens: np.ndarray, depth: int, known: int = 1) -> np.ndarray:
     """Start positions of all suffixes, in the order of their first ``depth``
-    tokens at least."""
+    tokens at least. A token may itself stand for the ``known`` tokens from its
+    place on."""
     order = np.argsort(tokens, kind="stable")
     n = len(tokens)
     value = tokens[order]
     fresh = np.ones(n, dtype=bool)
     fresh[1:] = value[1:] != value[:-1]
     rank = np.zeros(n + 1, dtype=np.int64)
-    known = 1
     while True:
         # A group's rank is the position after its first suffix; 0 is past the end.
         rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(1, n + 1), 0))

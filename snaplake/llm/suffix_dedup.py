@@ -119,7 +119,11 @@ def repeated_strings(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     tokens = np.zeros(int((sizes + 1).sum()) + LENGTH, np.uint16)
     for begin, piece in zip(begins, pieces, strict=True):
         tokens[begin : begin + len(piece)] = np.frombuffer(piece, np.uint8).astype(np.uint16) + 1
-    order = sorted_suffixes(tokens, LENGTH)
+    # Seven bytes of 9 bits, for the end of a piece sorts before all bytes.
+    packed = np.zeros(len(tokens) - 6, np.int64)
+    for k in range(7):
+        packed = packed << 9 | tokens[k : k + len(packed)]
+    order = sorted_suffixes(packed[: int((sizes + 1).sum())], LENGTH, known=7)
     piece = np.searchsorted(begins, order, side="right") - 1
     order = order[order - begins[piece] <= sizes[piece] - LENGTH]
     view = np.lib.stride_tricks.sliding_window_view(tokens, LENGTH)
@@ -135,7 +139,7 @@ def repeated_strings(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compare_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["doc", "tag", "first"], ignore_index=True)
+    rows = rows.drop_duplicates(["doc", "tag", "first"]).sort_values(["doc", "tag", "first"], ignore_index=True)
     piece, start = repeated_strings(list(rows["bytes"]))
     found = rows.iloc[piece][["doc", "tag"]].assign(first=(rows["first"].to_numpy()[piece] + start).astype(np.int32))
     return found.assign(strings=np.int32(1))
@@ -186,8 +190,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     wanted = compared.groupBy("doc", "tag").agg(F.collect_list(F.struct("first", "strings", "gram")).alias("wanted"))
     touched = wanted.join(later.select("doc", "tag").distinct(), ["doc", "tag"], "full_outer")
     affected = stored(texts.drop("doc_id").join(touched, ["doc", "tag"]), "affected-texts")
-    affected_once = affected.where("wanted IS NOT NULL").select("doc", "tag", "text", "wanted")
-    pieces = affected_once.mapInArrow(_surroundings, "doc long, tag int, first int, gram long, bytes binary").distinct()
+    pieces = affected.where("wanted IS NOT NULL").select("doc", "tag", "text", "wanted").mapInArrow(_surroundings, "doc long, tag int, first int, gram long, bytes binary")
     size = compared.agg(F.sum(F.col("strings") + LENGTH)).first()[0] or 0
     parts = max(shuffle_partitions(docs.sparkSession), size // CONTEXT_BYTES + 1)
     partly = (
