@@ -20,7 +20,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     session's checkpoint folder and is as long-lived as that.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

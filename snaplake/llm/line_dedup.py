@@ -92,10 +92,11 @@ def drop_common_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS, batch
     runs = LineRuns(min_documents)
     for batch in range(batches):
         lines = hashes.where(F.col("batch") == batch).select(F.explode(F.array_distinct("lines")).alias("line"))
-        runs.add(lines.where("line IS NOT NULL").groupBy("line").agg(F.count(F.lit(1)).alias("documents")))
+        runs.add(lines.where("line IS NOT NULL").groupBy(F.unhex("line").alias("line")).agg(F.count(F.lit(1)).alias("documents")))
     dropped = (
         hashes.select(ROW, F.posexplode("lines").alias("at", "line"))
         .where("line IS NOT NULL")
+        .withColumn("line", F.unhex("line"))
         .join(runs.common(), "line", "left_semi")
         .groupBy(ROW)
         .agg(F.collect_list("at").alias("dropped"))
