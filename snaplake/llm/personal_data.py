@@ -182,7 +182,8 @@ def span_list(spans: Column) -> Column:
 def scan_documents_for_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the personal data in its text."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("strict", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    kinds = F.col("strict.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select(
         "doc_id",
         *counts,

@@ -161,9 +161,8 @@ def scan_documents_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = docs.select(F.col("doc_id").alias("path"), content_address(F.col("text")).alias("blob"), "text")
     ledger = scan_new_blobs(versions, new_ledger(spark))
     base = F.filter("findings", lambda x: x["kind"].isin(*BASE_KINDS))
-    counts = [
-        F.size(F.filter("findings", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS
-    ]
+    kinds = F.col("findings.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     return findings_by_path(versions.drop("text"), ledger).select(
         F.col("path").alias("doc_id"), *counts, F.sha2(span_list(base), 256).alias("base_sha256"),
         span_list(F.col("findings")).alias("spans"),

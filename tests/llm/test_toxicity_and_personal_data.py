@@ -1,5 +1,6 @@
 """Toxicity on held-out documents, personal data against plain patterns."""
 
+import hashlib
 import os
 import random
 import re
@@ -105,3 +106,16 @@ def test_context_finds_values_of_another_form(spark):
 def test_personal_data_of_odd_rows(spark):
     assert personal_data.find_personal_data(spark.createDataFrame(documents(), SCHEMA)).count() == len(documents())
     assert personal_data.find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_personal_data_of_whole_table(spark, sf001):
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, sf001, "documents").collect()}
+    got = personal_data.scan_documents_for_personal_data(spark, sf001).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        spans = plain_spans(texts[r.doc_id])
+        joined = ",".join(f"{personal_data.KINDS[k]}:{a}:{b}" for a, k, b in spans)
+        assert r.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        assert set(joined.split(",")) <= set(r.spans.split(","))
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == n for _, k, _ in spans) for n in range(4)]
+    assert sum(r.n_email for r in got) > 0 and sum(r.n_card for r in got) > 0
