@@ -9,8 +9,8 @@ from .text import MISSING_TOKENS, is_missing_token
 
 # A decimal number as text: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent. No spaces, no type suffixes.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_PLAIN_INTEGER = r"^[+-]?[0-9]{1,18}$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_PLAIN_INTEGER = r"^[+-]?[0-9]{1,18}\z"
 _LONG_LIMIT = 9.2e18
 
 OUTCOME_YEAR = "year"

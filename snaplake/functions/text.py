@@ -65,7 +65,7 @@ def normalize_name(raw: str) -> str:
     return raw.strip().lower().replace(" ", "_")
 
 
-_EDGE_SPACE = r"^\s+|\s+$"
+_EDGE_SPACE = r"(?U)\A\s+|\s+\z"
 
 
 def normalize_name_col(c: Column) -> Column:
