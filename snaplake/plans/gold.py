@@ -291,22 +291,17 @@ def build_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dimension(_silver(spark, data_dir))
 
 
-def write_fact(fact: DataFrame, root: str, by: Sequence[str] = BY_SNAPSHOT) -> DataFrame:
-    """Write the fact with a directory per snapshot and year, replacing the
-    whole target so no stale year survives, and return the rows written.
-
-    The result is the plan that was written (its dimension is checkpointed,
-    so keys are identical), not a re-read: listing thousands of year
-    directories again would cost more than recomputing the join.
-    """
-    parts = [*by, "year"]
-    fact.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(root)
-    return fact
+def write_fact(fact: DataFrame, root: str) -> DataFrame:
+    """Write the fact with a directory per year, replacing the whole target so
+    no stale year survives, and return the rows as written."""
+    writer = fact.hint("rebalance", "year").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("year").parquet(root)
+    return fact.sparkSession.read.schema(fact.schema).parquet(root).select(fact.columns)
 
 
 def build_fact_emissions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Emissions fact of every silver snapshot, keyed by its own dimension and
-    written partitioned by snapshot and year."""
+    written partitioned by year."""
     fact = star(_silver(spark, data_dir))[1]
     return write_fact(fact, target or work_dir(spark, "fact_emissions"))
 

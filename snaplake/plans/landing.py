@@ -342,6 +342,8 @@ def land_files(files: DataFrame, source_segment: str, bronze_root: str, landed_o
     dup = src.groupBy("file_name").count().where("count > 1").limit(1).collect()
     if dup:
         raise ValueError(f"file name {dup[0]['file_name']!r} occurs twice under {source_segment}")
+    if src.isEmpty():
+        raise ValueError(f"no file to land under {source_segment}")
     staging = f"{bronze_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     target = snapshot_dir(bronze_root, landed_on)
 
@@ -397,7 +399,8 @@ def _move_staged_files(spark: SparkSession, staging: str, target: str) -> None:
     if fs.exists(staging_path):
         for status in fs.listStatus(staging_path):
             src_path = status.getPath()
-            fs.rename(src_path, hpath(target_path, src_path.getName()))
+            if not fs.rename(src_path, hpath(target_path, src_path.getName())):
+                raise OSError(f"{src_path} could not be moved to {target}; it stays in the staging folder")
         fs.delete(staging_path, True)
 
 

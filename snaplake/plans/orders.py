@@ -75,7 +75,8 @@ def write_by_year(orders: DataFrame, target: str) -> DataFrame:
     back from what was written."""
     spark = orders.sparkSession
     with_year = orders.withColumn("year", F.year("o_orderdate").cast("long"))
-    with_year.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(target)
+    writer = with_year.hint("rebalance", "year").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("year").parquet(target)
     written = spark.read.parquet(target)
     return written.groupBy(F.col("year").cast("long").alias("year")).agg(F.count(F.lit(1)).alias("rows"))
 

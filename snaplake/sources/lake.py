@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.paths import SNAPSHOT_PREFIX
 
+SNAPSHOT_COLUMN = SNAPSHOT_PREFIX.removesuffix("=")
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -24,9 +25,19 @@ def snapshot_dir(root: str, date: str) -> str:
 
 
 def write_snapshot(df: DataFrame, root: str, date: str) -> str:
-    """Write unpartitioned Parquet as snapshot ``date``, replacing only it."""
+    """Write unpartitioned Parquet as snapshot ``date``, replacing only it.
+
+    The rows are staged and take the old snapshot's place when all are
+    written, so a write that fails leaves the old snapshot as it was.
+    """
     path = snapshot_dir(root, date)
-    df.write.mode("overwrite").parquet(path)
+    written = Observation()
+    staged = df.observe(written, F.count(F.lit(1)).alias("rows")).withColumn(SNAPSHOT_COLUMN, F.lit(date))
+    writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(SNAPSHOT_COLUMN).parquet(root)
+    if not written.get["rows"]:
+        # Without rows there is no partition to replace: leave an empty table.
+        df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
     return path
 
 
@@ -34,12 +45,13 @@ def write_partitioned(df: DataFrame, root: str, date: str, by: Sequence[str]) ->
     """Write snapshot ``date`` with a directory per value of ``by``.
 
     The whole snapshot directory is replaced, so values that vanished from
-    the input leave no stale directories. A rebalance (not a plain
-    repartition by value) lets adaptive execution split a hot value over
-    several tasks and merge small ones.
+    the input leave no stale directories, whatever overwrite mode the session
+    has. A rebalance (not a plain repartition by value) lets adaptive
+    execution split a hot value over several tasks and merge small ones.
     """
     path = snapshot_dir(root, date)
-    df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
+    writer = df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*by).parquet(path)
     return path
 
 

@@ -85,6 +85,11 @@ def published_silver(spark: SparkSession, silver_root: str, status_root: str) ->
     the snapshot date; columns a snapshot lacks are null."""
     status = spark.read.parquet(status_root).where(F.col("status") == "published")
     ok = status.select(F.col(SNAPSHOT).cast("date").alias(SNAPSHOT))
+    if ok.isEmpty():
+        types = ("string" if c in ("country", "iso_code", "continent") else "long" if c == "year" else "double" for c in CSV_COLUMNS)
+        names = ["country", "year", *(c for c in CSV_COLUMNS if c not in ("country", "year"))]
+        kinds = dict(zip(CSV_COLUMNS, types, strict=True))
+        return spark.createDataFrame([], ", ".join([f"{SNAPSHOT} date", *(f"{c} {kinds[c]}" for c in names)]))
     rows = spark.read.option("mergeSchema", "true").parquet(silver_root).withColumn(
         SNAPSHOT, F.col(SNAPSHOT).cast("date")
     )

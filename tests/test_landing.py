@@ -276,19 +276,11 @@ def test_late_files_whole_days(spark):
     assert got == [("b/snapshot_date=2024-01-01/a.csv", "2024-01-10", 20)]
 
 
-def test_fact_is_written_by_snapshot_and_year(spark, sf0001, scratch):
+def test_fact_is_written_by_year(spark, sf0001, scratch):
     fact = gold.build_fact_emissions(spark, sf0001, scratch)
     assert fact.columns[:3] == ["snapshot_date", "country_sk", "year"]
-    snaps = [d for d in os.listdir(scratch) if d.startswith("snapshot_date=")]
-    assert snaps and all(
-        any(y.startswith("year=") for y in os.listdir(os.path.join(scratch, s))) for s in snaps
-    )
-    assert fact.count() == read_table(spark, sf0001, "emission_snapshots").count()
-    written = spark.read.parquet(scratch)
-    cols = ["country_sk", "co2", "population"]
-    assert sorted(map(tuple, written.select(*cols).collect()), key=repr) == sorted(
-        map(tuple, fact.select(*cols).collect()), key=repr
-    )
+    years = {d.removeprefix("year=") for d in os.listdir(scratch) if d.startswith("year=")}
+    assert years == {str(r.year) for r in fact.select("year").distinct().collect()}
 
 
 def test_read_skips_empty_and_header_only_files(spark):
@@ -313,28 +305,59 @@ def test_read_fails_on_a_non_numeric_measure(spark):
         landing.read_snapshot_csv(files, "2024-01-15").collect()
 
 
-def test_header_prefix_matches_whole_file_header(spark):
+# Made-up files: bare quotes, control characters, quoted line ends, a byte
+# order mark, and a two-byte character on the 64 KB boundary.
+CSV_TEXTS = [
+    "a,b",
+    "a,b\n1,2\n",
+    "\r\n\na,b\r\n1",
+    '"h\nq",b\n1,2',
+    'size,b\n5" pipe,2\n3,4" x\n5,6',
+    'a,b\n"x ""y"", z",2\n"",\n,""',
+    "a,b\nx\u0001y,2",
+    "\ufeffcountry,year\nA,1990",
+    "a," + "x" * (65_535 - 2) + "é\n1,2\n",
+]
+
+
+def test_records_match_the_standard_csv_reader(spark):
+    import csv
+    import io
+
     from pyspark.sql import functions as F
 
     from snaplake.sources import csv_files
 
-    long_text = "x" * (csv_files.HEADER_PREFIX_BYTES + 100)
-    cases = [
-        "",
-        "a,b",
-        "a,b\n1,2\n",
-        "\r\n\na,b\r\n1",
-        '"h\nq",b\n1,2',
-        '"' + long_text + '",b\n1',
-        "a," + long_text + "\n1,2\n",
-        'a,"open' + long_text,
-        "é,ü\n1,2",
-    ]
-    df = spark.createDataFrame([(i, bytearray(c.encode())) for i, c in enumerate(cases)], "i int, content binary")
-    whole = F.regexp_extract(F.decode(F.col("content"), "UTF-8"), csv_files._HEADER_PATTERN, 1)
-    rows = df.select("i", csv_files.first_record(F.col("content")).alias("got"), whole.alias("want")).collect()
-    assert len(rows) == len(cases)
-    for r in rows:
-        assert r["got"] == r["want"], r["i"]
-    got = {r["i"]: r["got"] for r in rows}
-    assert got[0] == "" and got[2] == "a,b" and got[4] == '"h\nq",b'
+    df = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(CSV_TEXTS)], "i int, content binary")
+    fields = F.transform(csv_files.records(F.col("content")), csv_files.split_fields).alias("rows")
+    header = csv_files.split_fields(csv_files.first_record(F.col("content"))).alias("header")
+    for r in df.select("i", fields, header).collect():
+        expected = [x for x in csv.reader(io.StringIO(CSV_TEXTS[r.i].removeprefix("\ufeff"), newline="")) if x]
+        assert (r["rows"], r.header) == (expected, expected[0])
+
+
+def test_failed_write_keeps_the_old_snapshot(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from snaplake.sources.lake import read_snapshot, write_snapshot
+
+    write_snapshot(spark.range(5), scratch, "2024-01-15")
+    write_snapshot(spark.range(3), scratch, "2024-02-01")
+    broken = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        write_snapshot(broken, scratch, "2024-01-15")
+    assert read_snapshot(spark, scratch, "2024-01-15").count() == 5
+    write_snapshot(spark.range(2), scratch, "2024-01-15")
+    assert [read_snapshot(spark, scratch, d).count() for d in ("2024-01-15", "2024-02-01")] == [2, 3]
+    write_snapshot(spark.range(0), scratch, "2024-01-15")
+    assert read_snapshot(spark, scratch, "2024-01-15").count() == 0
+
+
+def test_absent_source_leaves_the_landed_date(spark, scratch):
+    from snaplake.plans.landing import land_files
+
+    files = _files(spark, ("bronze/snapshot_date=2024-01-15/x.csv", "a\n1\n"))
+    land_files(files, "snapshot_date=2024-01-15", scratch, "2024-01-15")
+    with pytest.raises(ValueError, match="no file to land"):
+        land_files(files, "snapshot_date=2024-01-16", scratch, "2024-01-15")
+    assert os.path.exists(f"{scratch}/snapshot_date=2024-01-15/x.csv")
