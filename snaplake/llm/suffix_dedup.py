@@ -13,7 +13,6 @@ neighbours with a common prefix of 100 bytes.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,55 +28,69 @@ from .word_hashes import BASE, BYTE_CODES, mixed, shards, text_bytes
 
 LENGTH = 100
 GRAM = 24
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 128 << 10
 CONTEXT_BYTES = 4 << 20
 LAST_ID = (1 << 63) - 1
 CONTENT_BITS = 48
+# A string reaches this far beyond its anchor on one side at least.
+SIDE = (LENGTH - GRAM) // 2
 
-STRETCH_SCHEMA = "doc long, tag int, first int, strings int, gram long, content long"
+STRETCH_SCHEMA = "doc long, tag int, first int, strings int, gram long, content long, before int, after int"
+# Undoes a multiplication by BASE, modulo 2**64.
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
-def _content_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of each byte range, by a running sum over the whole buffer."""
-    powers = np.cumprod(np.full(len(data) + 1, BASE))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * powers[:-1], out=total[1:])
-    # Shift every range to the same power.
-    return mixed((total[end] - total[first]) * powers[len(data) - first])
+def _range_hashes(total: np.ndarray, back: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each byte range, from the running sum over the whole buffer.
+    ``back`` takes a range's powers back to those at the buffer's beginning,
+    so equal bytes have equal hashes wherever they are."""
+    return mixed((total[end] - total[first]) * back[first])
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """All strings of ``LENGTH`` bytes of the texts, in runs that share their
-    anchor: text, first start in the text, number of starts, gram and content."""
-    none = np.zeros(0, np.int64)
-    long_ = np.flatnonzero(np.diff(offsets) >= LENGTH)
-    if not len(long_):
-        return none, none, none, none, none
+    anchor: text, first start in the text, number of starts, hashes of the
+    anchor, of the whole run, and of the anchor with the bytes before and
+    after it (0 where the run doesn't reach so far)."""
     n = len(data)
-    padded = np.zeros(n + LENGTH + GRAM, np.uint8)
+    if n < LENGTH:
+        return (np.zeros(0, np.int64),) * 7
+    padded = np.zeros(n + 8, np.uint8)
     padded[:n] = data
-    eight = np.ndarray((n + LENGTH,), "<u8", padded, strides=(1,)).copy()
-    grams = np.zeros(n + LENGTH - GRAM, np.uint64)
+    eight = np.ndarray((n,), "<u8", padded, strides=(1,)).copy()
+    grams = np.zeros(n - GRAM + 1, np.uint64)
     for k in range(0, GRAM, 8):
-        grams = mixed(grams + eight[k : k + len(grams)] * BASE)
-    least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
+        grams += eight[k : k + len(grams)] * BYTE_CODES[k]
+    grams ^= grams >> np.uint64(32)
+    grams *= BASE
+    least = grams & np.uint64(0xFFFFFFFF00000000)
+    least |= np.arange(len(grams), dtype=np.uint64)
     width, reach = LENGTH - GRAM + 1, 1
     while reach < width:
         step = min(reach, width - reach)
         least = np.minimum(least[:-step], least[step:])
         reach += step
-    counts = np.diff(offsets)[long_] - LENGTH + 1
-    start = np.repeat(offsets[long_] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    anchor = (least[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    fresh = np.ones(len(start), dtype=bool)
-    fresh[1:] = (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1)
-    at = np.flatnonzero(fresh)
-    strings = np.diff(at, append=len(start))
-    first = start[at]
-    content = _content_hashes(data, first, first + strings + LENGTH - 1) + strings.astype(np.uint64)
+    anchor = least.astype(np.uint32)
+    fresh = np.ones(len(anchor), dtype=bool)
+    np.not_equal(anchor[1:], anchor[:-1], out=fresh[1:])
+    fresh[offsets[:-1][offsets[:-1] < len(anchor)]] = True
+    first = np.flatnonzero(fresh)
     text = np.searchsorted(offsets, first, side="right") - 1
-    content = (content >> np.uint64(64 - CONTENT_BITS)).astype(np.int64)
-    return text, first - offsets[text], strings, grams[anchor[at]].view(np.int64), content
+    end = np.minimum(np.append(first[1:], len(anchor)), offsets[text + 1] - LENGTH + 1)
+    whole = end > first
+    text, first, strings = text[whole], first[whole], (end - first)[whole]
+    anchor, end = anchor[first].astype(np.int64), first + strings + LENGTH - 1
+
+    back = np.cumprod(np.full(n, INVERSE))
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * np.cumprod(np.full(n, BASE)), out=total[1:])
+    content = (_range_hashes(total, back, first, end) >> np.uint64(64 - CONTENT_BITS)).astype(np.int64)
+    before = _range_hashes(total, back, np.maximum(anchor - SIDE, 0), anchor + GRAM) | np.uint64(1)
+    after = _range_hashes(total, back, anchor, np.minimum(anchor + GRAM + SIDE, n)) & ~np.uint64(1) | np.uint64(2)
+    before[first > anchor - SIDE] = 0
+    after[end < anchor + GRAM + SIDE] = 0
+    sides = [side.astype(np.uint32).view(np.int32) for side in (before, after)]
+    return text, first - offsets[text], strings, grams[anchor].view(np.int64), content, *sides
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,13 +98,11 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         data, offsets = text_bytes(batch.column("text"))
         doc, tag = (batch.column(c).to_numpy() for c in ("doc", "tag"))
         for a, b in shards(offsets, SHARD_BYTES):
-            text, first, strings, gram, content = stretches(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            text, *columns = stretches(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            columns[:2] = (c.astype(np.int32) for c in columns[:2])
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(doc[a + text]), pa.array(tag[a + text]), pa.array(first.astype(np.int32)),
-                    pa.array(strings.astype(np.int32)), pa.array(gram), pa.array(content),
-                ],
-                names=["doc", "tag", "first", "strings", "gram", "content"],
+                [pa.array(c) for c in (doc[a + text], tag[a + text], *columns)],
+                names=["doc", "tag", "first", "strings", "gram", "content", "before", "after"],
             )
 
 
@@ -182,10 +193,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     often = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     shared = stored(found.join(often, "gram", "left_semi"), "shared-stretches")
     place = F.struct("doc", "tag", "first")
-    firsts = stored(shared.groupBy("gram", "content").agg(F.min(place).alias("place"), F.max("strings").alias("strings")), "first-stretches")
-    several = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    compared = firsts.join(several, "gram", "left_semi").select("place.*", "strings", "gram")
-    later = shared.join(firsts.drop("strings"), ["gram", "content"]).where(place != F.col("place"))
+    firsts = stored(
+        shared.groupBy("gram", "content").agg(
+            F.min(place).alias("place"), *[F.max(c).alias(c) for c in ("strings", "before", "after")]
+        ),
+        "first-stretches",
+    )
+    # Different stretches share a string only if they agree on one side of the anchor.
+    sides = firsts.select("place.*", "strings", "gram", F.explode(F.array("before", "after")).alias("side")).where("side <> 0")
+    several = sides.groupBy("gram", "side").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    compared = stored(
+        sides.join(several, ["gram", "side"], "left_semi").select("doc", "tag", "first", "strings", "gram").distinct(), "compared-stretches"
+    )
+    later = shared.join(firsts.select("gram", "content", "place"), ["gram", "content"]).where(place != F.col("place"))
     later = stored(later.select("doc", "tag", "first", "strings"), "later-stretches")
     wanted = compared.groupBy("doc", "tag").agg(F.collect_list(F.struct("first", "strings", "gram")).alias("wanted"))
     touched = wanted.join(later.select("doc", "tag").distinct(), ["doc", "tag"], "full_outer")
