@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -35,7 +35,9 @@ CONTENT_BITS = 48
 # A string reaches this far beyond its anchor on one side at least.
 SIDE = (LENGTH - GRAM) // 2
 
-STRETCH_SCHEMA = "doc long, tag int, first int, strings int, gram long, content long, before int, after int"
+# ``at`` packs a row's tag, a first start and a number of starts, in this order.
+START_BITS, COUNT_BITS = 31, 7
+STRETCH_SCHEMA = "doc long, at long, gram long, content long, sides int"
 # Undoes a multiplication by BASE, modulo 2**64.
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -50,11 +52,11 @@ def _range_hashes(total: np.ndarray, back: np.ndarray, first: np.ndarray, end: n
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """All strings of ``LENGTH`` bytes of the texts, in runs that share their
     anchor: text, first start in the text, number of starts, hashes of the
-    anchor, of the whole run, and of the anchor with the bytes before and
-    after it (0 where the run doesn't reach so far)."""
+    anchor and of the whole run, and 16 bits each for the anchor with the bytes
+    before and after it (0 where the run doesn't reach so far)."""
     n = len(data)
     if n < LENGTH:
-        return (np.zeros(0, np.int64),) * 7
+        return (np.zeros(0, np.int64),) * 6
     padded = np.zeros(n + 8, np.uint8)
     padded[:n] = data
     eight = np.ndarray((n,), "<u8", padded, strides=(1,)).copy()
@@ -85,12 +87,26 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * np.cumprod(np.full(n, BASE)), out=total[1:])
     content = (_range_hashes(total, back, first, end) >> np.uint64(64 - CONTENT_BITS)).astype(np.int64)
-    before = _range_hashes(total, back, np.maximum(anchor - SIDE, 0), anchor + GRAM) | np.uint64(1)
-    after = _range_hashes(total, back, anchor, np.minimum(anchor + GRAM + SIDE, n)) & ~np.uint64(1) | np.uint64(2)
+    before = _range_hashes(total, back, np.maximum(anchor - SIDE, 0), anchor + GRAM)
+    after = _range_hashes(total, back, anchor, np.minimum(anchor + GRAM + SIDE, n))
+    before, after = (side >> np.uint64(48) | np.uint64(1) for side in (before, after))
     before[first > anchor - SIDE] = 0
     after[end < anchor + GRAM + SIDE] = 0
-    sides = [side.astype(np.uint32).view(np.int32) for side in (before, after)]
-    return text, first - offsets[text], strings, grams[anchor].view(np.int64), content, *sides
+    sides = (before << np.uint64(16) | after).astype(np.uint32).view(np.int32)
+    return text, first - offsets[text], strings, grams[anchor].view(np.int64), content, sides
+
+
+def _packed(tag: np.ndarray, first: np.ndarray, strings: np.ndarray) -> np.ndarray:
+    return (tag.astype(np.int64) << START_BITS | first) << COUNT_BITS | strings
+
+
+def _unpacked(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First start and number of starts."""
+    return at >> COUNT_BITS & (1 << START_BITS) - 1, at & (1 << COUNT_BITS) - 1
+
+
+def _tag() -> Column:
+    return F.shiftright("at", START_BITS + COUNT_BITS).cast("int").alias("tag")
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,27 +114,29 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         data, offsets = text_bytes(batch.column("text"))
         doc, tag = (batch.column(c).to_numpy() for c in ("doc", "tag"))
         for a, b in shards(offsets, SHARD_BYTES):
-            text, *columns = stretches(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-            columns[:2] = (c.astype(np.int32) for c in columns[:2])
+            text, first, strings, *hashes = stretches(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            at = _packed(tag[a + text], first, strings)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (doc[a + text], tag[a + text], *columns)],
-                names=["doc", "tag", "first", "strings", "gram", "content", "before", "after"],
+                [pa.array(c) for c in (doc[a + text], at, *hashes)], names=["doc", "at", "gram", "content", "sides"]
             )
 
 
+def _listed(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """The row of every listed value, and the values."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the stretches that are to be compared."""
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
-        rows = []
-        for i, wanted in enumerate(batch.column("wanted").to_pylist()):
-            for w in wanted or []:
-                begin = offsets[i] + w["first"]
-                rows.append((i, w["first"], w["gram"], data[begin : begin + w["strings"] + LENGTH - 1].tobytes()))
-        which = np.array([r[0] for r in rows], dtype=np.int64)
-        doc, tag = (batch.column(c).take(pa.array(which)) for c in ("doc", "tag"))
-        rest = [pa.array([r[k] for r in rows], t) for k, t in ((1, pa.int32()), (2, pa.int64()), (3, pa.binary()))]
-        yield pa.RecordBatch.from_arrays([doc, tag, *rest], names=["doc", "tag", "first", "gram", "bytes"])
+        row, wanted = _listed(batch.column("wanted"))
+        at, gram = (wanted.field(c) for c in ("at", "gram"))
+        first, strings = _unpacked(at.to_numpy())
+        begin = offsets[row] + first
+        pieces = [data[a:b].tobytes() for a, b in zip(begin, begin + strings + LENGTH - 1, strict=True)]
+        doc = batch.column("doc").take(pa.array(row))
+        yield pa.RecordBatch.from_arrays([doc, at, gram, pa.array(pieces, pa.binary())], names=["doc", "at", "gram", "bytes"])
 
 
 def repeated_strings(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -150,28 +168,36 @@ def repeated_strings(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compare_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.drop_duplicates(["doc", "tag", "first"]).sort_values(["doc", "tag", "first"], ignore_index=True)
+    rows = rows.drop_duplicates(["doc", "at"]).sort_values(["doc", "at"], ignore_index=True)
     piece, start = repeated_strings(list(rows["bytes"]))
-    found = rows.iloc[piece][["doc", "tag"]].assign(first=(rows["first"].to_numpy()[piece] + start).astype(np.int32))
-    return found.assign(strings=np.int32(1))
+    order = np.lexsort((start, piece))
+    piece, start = piece[order], start[order]
+    fresh = np.ones(len(piece), dtype=bool)
+    fresh[1:] = (piece[1:] != piece[:-1]) | (start[1:] != start[:-1] + 1)
+    runs = np.flatnonzero(fresh)
+    at = rows["at"].to_numpy()[piece[runs]]
+    first = _unpacked(at)[0] + start[runs]
+    at = _packed(at >> START_BITS + COUNT_BITS, first, np.diff(runs, append=len(piece)))
+    return pd.DataFrame({"doc": rows["doc"].to_numpy()[piece[runs]], "at": at})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the bytes of all repeated strings."""
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
-        rows = []
-        for i, repeated in enumerate(batch.column("repeated").to_pylist()):
-            own = data[offsets[i] : offsets[i + 1]]
-            edge = np.zeros(len(own) + 1, np.int64)
-            for r in repeated or []:
-                edge[r["first"]] += 1
-                edge[r["first"] + r["strings"] + LENGTH - 1] -= 1
-            gone = np.cumsum(edge[:-1]) > 0
-            spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-            rows.append((int(gone.sum()), spans, own[~gone].tobytes()))
-        columns = [pa.array([r[k] for r in rows], t) for k, t in ((0, pa.int64()), (1, pa.int64()), (2, pa.binary()))]
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("tag"), *columns], names=["doc", "tag", "n_removed", "n_spans", "kept"])
+        row, repeated = _listed(batch.column("repeated"))
+        first, strings = _unpacked(repeated.to_numpy())
+        begin = offsets[row] + first
+        edge = np.bincount(begin, minlength=len(data) + 1) - np.bincount(begin + strings + LENGTH - 1, minlength=len(data) + 1)
+        gone = np.cumsum(edge[:-1]) > 0
+        opens = gone.copy()
+        opens[1:] &= ~gone[:-1]
+        inner = offsets[:-1][offsets[:-1] < len(data)]
+        opens[inner] = gone[inner]
+        removed, spans = (np.diff(np.append(0, np.cumsum(flags))[offsets]) for flags in (gone, opens))
+        kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(offsets, offsets[1:], strict=False)]
+        columns = [batch.column("doc"), batch.column("tag"), pa.array(removed), pa.array(spans), pa.array(kept, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc", "tag", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -192,33 +218,31 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = texts.select("doc", "tag", "text").where(F.octet_length("text") >= LENGTH).mapInArrow(_stretch_rows, STRETCH_SCHEMA)
     often = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     shared = stored(found.join(often, "gram", "left_semi"), "shared-stretches")
-    place = F.struct("doc", "tag", "first")
+    place = F.struct("doc", "at")
     firsts = stored(
-        shared.groupBy("gram", "content").agg(
-            F.min(place).alias("place"), *[F.max(c).alias(c) for c in ("strings", "before", "after")]
-        ),
-        "first-stretches",
+        shared.groupBy("gram", "content").agg(F.min(place).alias("place"), F.max("sides").alias("sides")), "first-stretches"
     )
     # Different stretches share a string only if they agree on one side of the anchor.
-    sides = firsts.select("place.*", "strings", "gram", F.explode(F.array("before", "after")).alias("side")).where("side <> 0")
+    before = F.col("sides").bitwiseAND(-1 << 16)
+    after = F.col("sides").bitwiseAND((1 << 16) - 1)
+    sides = firsts.select("place.*", "gram", F.explode(F.array(before, after)).alias("side")).where("side <> 0")
     several = sides.groupBy("gram", "side").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    compared = stored(
-        sides.join(several, ["gram", "side"], "left_semi").select("doc", "tag", "first", "strings", "gram").distinct(), "compared-stretches"
-    )
-    later = shared.join(firsts.select("gram", "content", "place"), ["gram", "content"]).where(place != F.col("place"))
-    later = stored(later.select("doc", "tag", "first", "strings"), "later-stretches")
-    wanted = compared.groupBy("doc", "tag").agg(F.collect_list(F.struct("first", "strings", "gram")).alias("wanted"))
-    touched = wanted.join(later.select("doc", "tag").distinct(), ["doc", "tag"], "full_outer")
+    compared = stored(sides.join(several, ["gram", "side"], "left_semi").select("doc", "at", "gram").distinct(), "compared-stretches")
+    later = shared.select("doc", "at", "gram", "content").join(firsts.select("gram", "content", "place"), ["gram", "content"])
+    later = stored(later.where(place != F.col("place")).select("doc", "at"), "later-stretches")
+    wanted = compared.groupBy("doc", _tag()).agg(F.collect_list(F.struct("at", "gram")).alias("wanted"))
+    touched = wanted.join(later.select("doc", _tag()).distinct(), ["doc", "tag"], "full_outer")
     affected = stored(texts.drop("doc_id").join(touched, ["doc", "tag"]), "affected-texts")
-    pieces = affected.where("wanted IS NOT NULL").select("doc", "tag", "text", "wanted").mapInArrow(_surroundings, "doc long, tag int, first int, gram long, bytes binary")
-    size = compared.agg(F.sum(F.col("strings") + LENGTH)).first()[0] or 0
+    pieces = affected.where("wanted IS NOT NULL").select("doc", "text", "wanted")
+    pieces = pieces.mapInArrow(_surroundings, "doc long, at long, gram long, bytes binary")
+    size = compared.count() * 2 * LENGTH
     parts = max(shuffle_partitions(docs.sparkSession), size // CONTEXT_BYTES + 1)
     partly = (
         pieces.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(parts)))
         .groupBy("shard")
-        .applyInPandas(_compare_shard, "doc long, tag int, first int, strings int")
+        .applyInPandas(_compare_shard, "doc long, at long")
     )
-    repeated = later.unionByName(partly).groupBy("doc", "tag").agg(F.collect_list(F.struct("first", "strings")).alias("repeated"))
+    repeated = later.unionByName(partly).groupBy("doc", _tag()).agg(F.collect_list("at").alias("repeated"))
     cut = (
         affected.select("doc", "tag", "text")
         .join(repeated, ["doc", "tag"])
