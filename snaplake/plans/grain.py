@@ -12,6 +12,8 @@ from ..operators.keys import row_digest, surrogate_keys
 from ..sources.tables import read_table
 
 SNAPSHOT = "snapshot_date"
+# Sums of the same values in another order differ by less than this, relatively.
+SUM_TOLERANCE = 1e-12
 
 
 def duplicate_keys(silver: DataFrame, key: tuple[str, ...] = (SNAPSHOT, "country", "year")) -> DataFrame:
@@ -60,7 +62,8 @@ def revisions(silver: DataFrame) -> DataFrame:
 
     Values are summed per snapshot, code and year in one pass, then paired
     with the previous snapshot's values by :func:`pair_with_previous` (one
-    grouping, no join of the values with themselves).
+    grouping, no join of the values with themselves). Sums within
+    ``SUM_TOLERANCE`` of each other count as equal.
     """
     vals = (
         silver.where(col("iso_code").isNotNull())
@@ -68,10 +71,13 @@ def revisions(silver: DataFrame) -> DataFrame:
         .agg(F.sum(col("co2")).alias("co2"))
     )
     both = pair_with_previous(vals, consecutive_steps(silver, SNAPSHOT), SNAPSHOT, ["iso_code", "year"], ["co2"])
+    old, new = F.col("old_co2"), F.col("new_co2")
+    near = F.abs(old - new) < SUM_TOLERANCE * F.greatest(F.abs(old), F.abs(new))
+    same = old.eqNullSafe(new) | F.coalesce(near, F.lit(False))
     change = (
         F.when(~F.col("in_old"), F.lit("added"))
         .when(~F.col("in_new"), F.lit("removed"))
-        .when(~F.col("old_co2").eqNullSafe(F.col("new_co2")), F.lit("revised"))
+        .when(~same, F.lit("revised"))
     )
     out = both.withColumn("change", change).where(F.col("change").isNotNull())
     return out.select(SNAPSHOT, "previous_date", "iso_code", "year", "old_co2", "new_co2", "change")
@@ -133,7 +139,7 @@ SELECT snapshot_date, iso_code, CAST(count(*) AS BIGINT) AS variants,
        CAST(sum(n) * (count(*) - 1) AS BIGINT) AS fact_rows_added
 FROM t GROUP BY snapshot_date, iso_code HAVING count(*) >= 2"""
 
-SNAPSHOT_REVISIONS_SQL = """
+SNAPSHOT_REVISIONS_SQL = f"""
 WITH v AS (SELECT snapshot_date, iso_code, year, sum(co2) AS co2
            FROM emission_snapshots WHERE iso_code IS NOT NULL GROUP BY ALL),
 d AS (SELECT snapshot_date AS old_d, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS new_d
@@ -146,7 +152,9 @@ b AS (
          coalesce(n.iso_code, o.iso_code) AS iso_code, coalesce(n.year, o.year) AS year,
          o.co2 AS old_co2, n.co2 AS new_co2,
          CASE WHEN o.iso_code IS NULL THEN 'added' WHEN n.iso_code IS NULL THEN 'removed'
-              WHEN o.co2 IS DISTINCT FROM n.co2 THEN 'revised' END AS change
+              WHEN o.co2 IS DISTINCT FROM n.co2
+                AND NOT coalesce(abs(o.co2 - n.co2) < {SUM_TOLERANCE} * greatest(abs(o.co2), abs(n.co2)), false)
+                THEN 'revised' END AS change
   FROM o FULL OUTER JOIN n
     ON o.new_d = n.new_d AND o.iso_code = n.iso_code AND o.year = n.year)
 SELECT * FROM b WHERE change IS NOT NULL"""
