@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from snaplake.llm import suffix_dedup
 
 from .rows import documents, prose
@@ -45,3 +47,13 @@ def test_repeated_and_empty_rows(spark):
     got = sorted((r.doc_id or 0, r.n_removed) for r in suffix_dedup.remove_repeats(docs).collect())
     assert got == [(0, len(a.encode())), (1, 0), (1, 0), (1, 0), (2, 0)]
     assert suffix_dedup.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_passage_has_the_same_hashes_wherever_it_stands():
+    letters = np.random.default_rng(5).integers(97, 123, 1500, dtype=np.uint8)
+    passage, before = letters[:1000], letters[1000:]
+    alone = suffix_dedup.stretches(passage, np.array([0, 1000]))
+    _, first, *hashes = suffix_dedup.stretches(np.concatenate([before, passage]), np.array([0, 500, 1500]))
+    second = slice(len(first) - len(alone[0]), None)
+    for ours, theirs in zip(alone[1:], (first, *hashes), strict=True):
+        assert ours.tolist() == theirs[second].tolist()
