@@ -60,7 +60,7 @@ def run_silver_stream(
                 silver_from_csv(files, silver_root, d, as_of)
                 outcomes.append((d, "published", None))
             except FAILURES as err:
-                outcomes.append((d, "failed", str(err).splitlines()[0][:500]))
+                outcomes.append((d, "failed", str(err)))
         status = session.createDataFrame(outcomes, "snapshot_date string, status string, reason string")
         (
             status.repartition(1)
