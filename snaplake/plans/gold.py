@@ -40,13 +40,13 @@ def build_dimension(silver: DataFrame, by: Sequence[str] = BY_SNAPSHOT) -> DataF
     numbered 1..n per snapshot in code, name, continent order (nulls last).
 
     A code with two names gets two rows and two keys; keys are renumbered in
-    every snapshot. One snapshot's distinct units are few, so the numbering
-    window holds at most one snapshot's dimension.
+    every snapshot. The numbering runs over ranges of the sorted units, so no
+    task holds a whole dimension.
     """
     require_columns(silver, ["iso_code", "country", *by], "silver")
     attrs = ["iso_code", "country"] + (["continent"] if "continent" in silver.columns else [])
     tuples = silver.select(*[col(c) for c in (*by, *attrs)]).where(col("iso_code").isNotNull()).distinct()
-    keyed = surrogate_keys(tuples, attrs, "country_sk", within=by, small_groups=True)
+    keyed = surrogate_keys(tuples, attrs, "country_sk", within=by)
     return keyed.select(
         *[col(c) for c in by],
         col("iso_code").alias("country_id"),
@@ -168,9 +168,9 @@ def country_shares(fact: DataFrame, by: Sequence[str] = BY_SNAPSHOT) -> DataFram
     """Each keyed country's share of the keyed yearly total (null when that
     total is not above 0)."""
     totals = country_year_totals(fact, by)
-    # One window group is one year's countries, bounded by the number of units.
-    w = Window.partitionBy(*[col(c) for c in by], "year")
-    joined = totals.withColumn("year_total", F.sum("total_co2").over(w))
+    keys = [*by, "year"]
+    yearly = totals.groupBy(*[col(c).alias(f"__{c}") for c in keys]).agg(F.sum("total_co2").alias("year_total"))
+    joined = totals.join(yearly, [col(c).eqNullSafe(F.col(f"__{c}")) for c in keys])
     return joined.select(
         *[col(c) for c in by],
         "year",

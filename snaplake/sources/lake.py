@@ -82,3 +82,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def directory_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Name and bytes of every file that lies directly in a directory, hidden
+    and empty ones included."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return [(f.getPath().getName(), f.getLen()) for f in listed if f.isFile()]
