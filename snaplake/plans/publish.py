@@ -12,6 +12,8 @@ snapshot that is not published, so they never see a half-written one.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,33 +143,40 @@ def publish_snapshots(silver_rows: DataFrame, gold_root: str, top_n: int = gold.
     _write_manifests(spark.createDataFrame(status_rows, "snapshot_date string, table_name string, row_count long, status string"), gold_root)
     by = ("snapshot_date",)
     dim, fact = gold.star(silver_rows, by)
-    tables = {
-        DIM: dim,
-        FACT: fact,
+    _write_tables({DIM: dim, FACT: fact}, gold_root)
+    # The aggregates read the written fact, so its join runs once.
+    written = spark.read.schema(fact.schema).parquet(f"{gold_root}/{FACT}")
+    fact = written.where(col("snapshot_date").isin([dt.date.fromisoformat(d) for d in dates]))
+    aggregates = {
         GLOBAL: gold.global_by_year(fact, by),
         TOP: gold.top_emitters(fact, top_n, by),
         PER_CAPITA: gold.per_capita(fact, by),
     }
+    _write_tables(aggregates, gold_root)
+    counts = None
+    for name in GOLD_TABLES:
+        t = spark.read.parquet(f"{gold_root}/{name}").where(F.col("snapshot_date").cast("string").isin(dates))
+        c = t.groupBy(F.col("snapshot_date").cast("string").alias("snapshot_date")).agg(
+            F.count(F.lit(1)).alias("row_count")
+        ).withColumn("table_name", F.lit(name))
+        counts = c if counts is None else counts.unionByName(c)
+    _write_manifests(counts.withColumn("status", F.lit("published")), gold_root)
+    return dates
+
+
+def _write_tables(tables: dict[str, DataFrame], gold_root: str) -> None:
+    """Write each table, replacing only the snapshots that it holds."""
     for name, frame in tables.items():
         parts = ["snapshot_date", "year"] if name == FACT else ["snapshot_date"]
         target = f"{gold_root}/{name}"
         writer = frame.hint("rebalance", *parts).write.partitionBy(*parts)
-        if path_exists(spark, target):
+        if path_exists(frame.sparkSession, target):
             # Replace only the snapshots being built; others stay published.
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
         else:
             # Nothing to replace yet: a plain write skips the per-partition
             # renames of a dynamic overwrite.
             writer.mode("errorifexists").parquet(target)
-    counts = None
-    for name in GOLD_TABLES:
-        t = spark.read.parquet(f"{gold_root}/{name}").where(F.col("snapshot_date").cast("string").isin(dates))
-        c = t.groupBy(F.col("snapshot_date").cast("string").alias("snapshot_date")).agg(
-            F.count(F.lit(1)).alias("row_count")
-        ).withColumn("table_name", F.lit(name))
-        counts = c if counts is None else counts.unionByName(c)
-    _write_manifests(counts.withColumn("status", F.lit("published")), gold_root)
-    return dates
 
 
 def _write_manifests(manifest: DataFrame, gold_root: str) -> None:
