@@ -87,8 +87,3 @@ def fold_name(c: Column) -> Column:
     apply it to distinct spellings, not to every row.
     """
     return F.lower(_nfc(F.regexp_replace(c, _EDGE_SPACE, "")))
-
-
-def is_valid_identifier(name: str) -> bool:
-    """Whether a column name needs no quoting in SQL text."""
-    return re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name) is not None

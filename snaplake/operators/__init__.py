@@ -19,7 +19,6 @@ from .quality import (
     QualityError,
     Rule,
     expect_between,
-    expect_columns,
     expect_non_empty,
     expect_non_negative,
     expect_not_null,
@@ -42,7 +41,6 @@ __all__ = [
     "drop_incomplete",
     "exclude_columns",
     "expect_between",
-    "expect_columns",
     "expect_non_empty",
     "expect_non_negative",
     "expect_not_null",

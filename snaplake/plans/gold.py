@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import positive_ratio, round_half_even
-from ..operators.columns import col, exclude_columns, move_to_front, require_columns
+from ..operators.columns import (
+    col,
+    drop_incomplete,
+    exclude_columns,
+    move_to_front,
+    rename_columns,
+    require_columns,
+    select_columns,
+)
 from ..operators.keys import lookup_key, surrogate_keys
 from ..operators.metrics import (
     dense_rank_within,
@@ -44,15 +52,10 @@ def build_dimension(silver: DataFrame, by: Sequence[str] = BY_SNAPSHOT) -> DataF
     task holds a whole dimension.
     """
     require_columns(silver, ["iso_code", "country", *by], "silver")
-    attrs = ["iso_code", "country"] + (["continent"] if "continent" in silver.columns else [])
-    tuples = silver.select(*[col(c) for c in (*by, *attrs)]).where(col("iso_code").isNotNull()).distinct()
+    units = drop_incomplete(select_columns(silver, [*by, "iso_code", "country"], ["continent"]), ["iso_code"])
+    tuples, attrs = units.distinct(), units.columns[len(by) :]
     keyed = surrogate_keys(tuples, attrs, "country_sk", within=by)
-    return keyed.select(
-        *[col(c) for c in by],
-        col("iso_code").alias("country_id"),
-        *[col(c) for c in attrs[1:]],
-        "country_sk",
-    )
+    return rename_columns(select_columns(keyed, [*by, *attrs, "country_sk"]), {"iso_code": "country_id"})
 
 
 def build_fact(

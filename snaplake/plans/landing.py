@@ -268,16 +268,6 @@ def header_summary(files: DataFrame) -> tuple[list[str], str | None]:
     return [r["name"] for r in rows], bad
 
 
-def snapshot_columns(files: DataFrame) -> list[str]:
-    """Union of normalized header names of the given files, in first-seen order."""
-    return header_summary(files)[0]
-
-
-def check_headers(files: DataFrame) -> None:
-    """Raise when two headers of one file normalize to the same name."""
-    bad = header_summary(files)[1]
-    if bad is not None:
-        raise CsvReadError(f"headers of {bad} collide after normalization")
 
 
 def parse_snapshot(files: DataFrame, snapshot: str, columns=CSV_COLUMNS, strict: bool = False) -> DataFrame:

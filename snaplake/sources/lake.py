@@ -61,11 +61,6 @@ def read_snapshot(spark: SparkSession, root: str, date: str, schema: StructType
     return reader.parquet(snapshot_dir(root, date))
 
 
-def read_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Read every snapshot under a root, with ``snapshot_date`` as a date column."""
-    df = spark.read.option("basePath", root).parquet(root)
-    return df.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the Hadoop file system of the path."""

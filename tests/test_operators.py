@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from snaplake.functions import coercion_outcome, normalize_name, round_half_even, whole_number
 from snaplake.operators import DuplicateKeyError, lookup_key, normalize_columns, surrogate_keys
 from snaplake.operators.columns import ColumnError
+from snaplake.operators.metrics import group_aggregate, sum_or_zero
+from snaplake.operators.quality import QualityError, expect_non_empty, expect_not_null, profile_shape, quality_gate
 from snaplake.plans import gold
 
 
@@ -186,3 +188,12 @@ def test_row_digest_groups_like_full_rows(spark):
     by_digest = sorted(r["count"] for r in digests.groupBy("__h1", "__h2").count().collect())
     assert by_digest == by_rows
     assert len(by_rows) == 6
+
+
+def test_grouping_and_shape_skip_null_keys(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", None), (None, 5.0)], "k string, v double")
+    assert [tuple(r) for r in group_aggregate(df, ["k"], total=sum_or_zero("v")).collect()] == [("a", 1.0)]
+    assert tuple(profile_shape(df).first()) == (3, 2)
+    with pytest.raises(QualityError) as err:
+        quality_gate(df, [expect_non_empty(), expect_not_null("k")])
+    assert (err.value.rule, err.value.count) == ("null_k", 1)
