@@ -18,11 +18,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import shuffle_partitions, stored
+from .common import ROW, numbered, shuffle_partitions, stored
 from .decontaminate import sorted_suffixes
 from .word_hashes import BASE, BYTE_CODES, mixed, shards, text_bytes
 
@@ -35,9 +35,9 @@ CONTENT_BITS = 48
 # A string reaches this far beyond its anchor on one side at least.
 SIDE = (LENGTH - GRAM) // 2
 
-# ``at`` packs a row's tag, a first start and a number of starts, in this order.
-START_BITS, COUNT_BITS = 31, 7
-STRETCH_SCHEMA = "doc long, at long, gram long, content long, sides int"
+# ``at`` packs a first start and a number of starts, in this order.
+COUNT_BITS = 7
+STRETCH_SCHEMA = "row long, doc long, at long, gram long, content long, sides int"
 # Undoes a multiplication by BASE, modulo 2**64.
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -96,29 +96,23 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return text, first - offsets[text], strings, grams[anchor].view(np.int64), content, sides
 
 
-def _packed(tag: np.ndarray, first: np.ndarray, strings: np.ndarray) -> np.ndarray:
-    return (tag.astype(np.int64) << START_BITS | first) << COUNT_BITS | strings
+def _packed(first: np.ndarray, strings: np.ndarray) -> np.ndarray:
+    return first << COUNT_BITS | strings
 
 
 def _unpacked(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First start and number of starts."""
-    return at >> COUNT_BITS & (1 << START_BITS) - 1, at & (1 << COUNT_BITS) - 1
-
-
-def _tag() -> Column:
-    return F.shiftright("at", START_BITS + COUNT_BITS).cast("int").alias("tag")
+    return at >> COUNT_BITS, at & (1 << COUNT_BITS) - 1
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
-        doc, tag = (batch.column(c).to_numpy() for c in ("doc", "tag"))
+        row, doc = (batch.column(c).to_numpy() for c in ("row", "doc"))
         for a, b in shards(offsets, SHARD_BYTES):
             text, first, strings, *hashes = stretches(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-            at = _packed(tag[a + text], first, strings)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (doc[a + text], at, *hashes)], names=["doc", "at", "gram", "content", "sides"]
-            )
+            columns = (row[a + text], doc[a + text], _packed(first, strings), *hashes)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row", "doc", "at", "gram", "content", "sides"])
 
 
 def _listed(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
@@ -130,13 +124,14 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The bytes of the stretches that are to be compared."""
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
-        row, wanted = _listed(batch.column("wanted"))
+        of, wanted = _listed(batch.column("wanted"))
         at, gram = (wanted.field(c) for c in ("at", "gram"))
         first, strings = _unpacked(at.to_numpy())
-        begin = offsets[row] + first
+        begin = offsets[of] + first
         pieces = [data[a:b].tobytes() for a, b in zip(begin, begin + strings + LENGTH - 1, strict=True)]
-        doc = batch.column("doc").take(pa.array(row))
-        yield pa.RecordBatch.from_arrays([doc, at, gram, pa.array(pieces, pa.binary())], names=["doc", "at", "gram", "bytes"])
+        row, doc = (batch.column(c).take(pa.array(of)) for c in ("row", "doc"))
+        columns = [row, doc, at, gram, pa.array(pieces, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["row", "doc", "at", "gram", "bytes"])
 
 
 def repeated_strings(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -168,26 +163,25 @@ def repeated_strings(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compare_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.drop_duplicates(["doc", "at"]).sort_values(["doc", "at"], ignore_index=True)
+    rows = rows.drop_duplicates(["row", "at"]).sort_values(["doc", "row", "at"], ignore_index=True)
     piece, start = repeated_strings(list(rows["bytes"]))
     order = np.lexsort((start, piece))
     piece, start = piece[order], start[order]
     fresh = np.ones(len(piece), dtype=bool)
     fresh[1:] = (piece[1:] != piece[:-1]) | (start[1:] != start[:-1] + 1)
     runs = np.flatnonzero(fresh)
-    at = rows["at"].to_numpy()[piece[runs]]
-    first = _unpacked(at)[0] + start[runs]
-    at = _packed(at >> START_BITS + COUNT_BITS, first, np.diff(runs, append=len(piece)))
-    return pd.DataFrame({"doc": rows["doc"].to_numpy()[piece[runs]], "at": at})
+    first = _unpacked(rows["at"].to_numpy()[piece[runs]])[0] + start[runs]
+    at = _packed(first, np.diff(runs, append=len(piece)))
+    return pd.DataFrame({"row": rows["row"].to_numpy()[piece[runs]], "at": at})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the bytes of all repeated strings."""
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
-        row, repeated = _listed(batch.column("repeated"))
+        of, repeated = _listed(batch.column("repeated"))
         first, strings = _unpacked(repeated.to_numpy())
-        begin = offsets[row] + first
+        begin = offsets[of] + first
         edge = np.bincount(begin, minlength=len(data) + 1) - np.bincount(begin + strings + LENGTH - 1, minlength=len(data) + 1)
         gone = np.cumsum(edge[:-1]) > 0
         opens = gone.copy()
@@ -196,8 +190,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opens[inner] = gone[inner]
         removed, spans = (np.diff(np.append(0, np.cumsum(flags))[offsets]) for flags in (gone, opens))
         kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(offsets, offsets[1:], strict=False)]
-        columns = [batch.column("doc"), batch.column("tag"), pa.array(removed), pa.array(spans), pa.array(kept, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc", "tag", "n_removed", "n_spans", "kept"])
+        columns = [batch.column("row"), pa.array(removed), pa.array(spans), pa.array(kept, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["row", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -206,53 +200,52 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Returns per document ``n_bytes``, ``n_removed``, ``n_spans`` (maximal runs
     of removed bytes) and ``kept``, the remaining bytes, or null where nothing
     was removed. Null and empty texts have none. A null id counts as the last.
-    Rows that repeat an id are told apart by a hash of their text; rows that
-    repeat both are one document and share its result.
+    Different texts with one id are documents of their own, and so is every row
+    without an id. Rows that repeat both id and text are one document and share
+    its result.
     """
-    texts = docs.select(
-        "doc_id",
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
-        F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("int").alias("tag"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    found = texts.select("doc", "tag", "text").where(F.octet_length("text") >= LENGTH).mapInArrow(_stretch_rows, STRETCH_SCHEMA)
+    rows = numbered(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "numbered-texts")
+    n_bytes, digest = F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("text_sha256")
+    described = rows.select(F.col(ROW).alias("row"), "doc_id", n_bytes, digest)
+    document = F.min("row").over(Window.partitionBy("doc_id", "text_sha256"))
+    again = described.where((F.col("n_bytes") >= LENGTH) & F.col("doc_id").isNotNull()).select("row", document.alias("document"))
+    again = stored(again.where("row <> document"), "repeated-rows")
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc")
+    texts = rows.where(F.octet_length("text") >= LENGTH).select(F.col(ROW).alias("row"), doc, "text").join(again, "row", "left_anti")
+    found = texts.mapInArrow(_stretch_rows, STRETCH_SCHEMA)
     often = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     shared = stored(found.join(often, "gram", "left_semi"), "shared-stretches")
-    place = F.struct("doc", "at")
+    place = F.struct("doc", "row", "at")
     firsts = stored(
         shared.groupBy("gram", "content").agg(F.min(place).alias("place"), F.max("sides").alias("sides")), "first-stretches"
     )
     # Different stretches share a string only if they agree on one side of the anchor.
     before = F.col("sides").bitwiseAND(-1 << 16)
     after = F.col("sides").bitwiseAND((1 << 16) - 1)
-    sides = firsts.select("place.*", "gram", F.explode(F.array(before, after)).alias("side")).where("side <> 0")
+    sides = firsts.select("place.row", "place.at", "gram", F.explode(F.array(before, after)).alias("side")).where("side <> 0")
     several = sides.groupBy("gram", "side").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    compared = stored(sides.join(several, ["gram", "side"], "left_semi").select("doc", "at", "gram").distinct(), "compared-stretches")
-    later = shared.select("doc", "at", "gram", "content").join(firsts.select("gram", "content", "place"), ["gram", "content"])
-    later = stored(later.where(place != F.col("place")).select("doc", "at"), "later-stretches")
-    wanted = compared.groupBy("doc", _tag()).agg(F.collect_list(F.struct("at", "gram")).alias("wanted"))
-    touched = wanted.join(later.select("doc", _tag()).distinct(), ["doc", "tag"], "full_outer")
-    affected = stored(texts.drop("doc_id").join(touched, ["doc", "tag"]), "affected-texts")
-    pieces = affected.where("wanted IS NOT NULL").select("doc", "text", "wanted")
-    pieces = pieces.mapInArrow(_surroundings, "doc long, at long, gram long, bytes binary")
+    compared = stored(sides.join(several, ["gram", "side"], "left_semi").select("row", "at", "gram").distinct(), "compared-stretches")
+    later = shared.select("doc", "row", "at", "gram", "content").join(firsts.select("gram", "content", "place"), ["gram", "content"])
+    later = stored(later.where(place != F.col("place")).select("row", "at"), "later-stretches")
+    wanted = compared.groupBy("row").agg(F.collect_list(F.struct("at", "gram")).alias("wanted"))
+    touched = wanted.join(later.select("row").distinct(), "row", "full_outer")
+    affected = stored(texts.join(touched, "row"), "affected-texts")
+    pieces = affected.where("wanted IS NOT NULL")
+    pieces = pieces.mapInArrow(_surroundings, "row long, doc long, at long, gram long, bytes binary")
     size = compared.count() * 2 * LENGTH
     parts = max(shuffle_partitions(docs.sparkSession), size // CONTEXT_BYTES + 1)
     partly = (
         pieces.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(parts)))
         .groupBy("shard")
-        .applyInPandas(_compare_shard, "doc long, at long")
-    )
-    repeated = later.unionByName(partly).groupBy("doc", _tag()).agg(F.collect_list("at").alias("repeated"))
-    cut = (
-        affected.select("doc", "tag", "text")
-        .join(repeated, ["doc", "tag"])
-        .mapInArrow(_cut, "doc long, tag int, n_removed long, n_spans long, kept binary")
-        .dropDuplicates(["doc", "tag"])
+        .applyInPandas(_compare_shard, "row long, at long")
     )
+    repeated = later.unionByName(partly).groupBy("row").agg(F.collect_list("at").alias("repeated"))
+    cut = affected.select("row", "text").join(repeated, "row").mapInArrow(_cut, "row long, n_removed long, n_spans long, kept binary")
     none = F.lit(0).cast("long")
-    return texts.select("doc_id", "doc", "tag", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("text_sha256")).join(
-        cut, ["doc", "tag"], "left"
-    ).select("doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"), "kept", "text_sha256")
+    by_document = described.join(again, "row", "left").withColumn("row", F.coalesce("document", "row"))
+    return by_document.join(cut, "row", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"), "kept", "text_sha256"
+    )
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

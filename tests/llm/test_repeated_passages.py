@@ -49,6 +49,22 @@ def test_repeated_and_empty_rows(spark):
     assert suffix_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_rows_that_lack_or_share_an_id_keep_their_own_text(spark):
+    passage = prose(3, 30)
+    rows = [(i % 2 * 7 or None, f"{prose(1000 + i, 4)} {passage} {prose(5000 + i, 4 + i % 9)}") for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept) for r in suffix_dedup.remove_repeats(docs).collect()]
+    expected = [(*r[:4], r[4] if r[2] else None) for r in plain_result(rows)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_equal_texts_without_an_id_are_repeats(spark):
+    text = prose(8, 50)
+    docs = spark.createDataFrame([(None, text)] * 3, "doc_id long, text string")
+    size = len(text.encode())
+    assert sorted(r.n_removed for r in suffix_dedup.remove_repeats(docs).collect()) == [0, size, size]
+
+
 def test_a_passage_has_the_same_hashes_wherever_it_stands():
     letters = np.random.default_rng(5).integers(97, 123, 1500, dtype=np.uint8)
     passage, before = letters[:1000], letters[1000:]
