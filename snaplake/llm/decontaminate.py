@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import ROW
+from .common import ROW, numbered
 from .word_hashes import LETTERS_AND_DIGITS, hash_words, shards, text_bytes
 
 WINDOW = 10
@@ -189,7 +189,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", wi
     Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased.
     ``benchmark`` has ``item_id`` and ``text``; null and empty texts have no
     words on either side. Returns per document ``n_words``, the hit stretches
-    of words (``hits``), the ``items`` found and the ``longest`` match.
+    of words (``hits``), the ``items`` found and the ``longest`` match. Documents
+    may lack or share a ``key``; each has a row of its own.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -197,7 +198,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", wi
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = size // PASS_BYTES + 1
     source = docs.select(key, "text")
-    schema = StructType([docs.schema[key], *StructType.fromDDL(FOUND_SCHEMA)])
+    if passes > 1 and key != ROW:
+        source = numbered(source, "searched-documents")
+    document = source.drop("text")
+    schema = StructType([*document.schema, *StructType.fromDDL(FOUND_SCHEMA)])
     results = []
     for n in range(passes):
         part = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == n)
@@ -206,15 +210,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", wi
         results.append(source.mapInArrow(_searcher(tests, to_arrow_schema(schema)), schema))
     if passes == 1:
         return results[0]
+    # Of equally long matches, the one that a single pass would name.
+    longest = F.col("longest")
+    place = F.struct(-longest["words"], longest["item"], longest["at"] - longest["item_at"], longest["at"])
     return (
         reduce(DataFrame.unionByName, results)
-        .groupBy(key)
+        .groupBy(document.columns)
         .agg(
             F.first("n_words").alias("n_words"),
             F.flatten(F.collect_list("hits")).alias("hits"),
             F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-            F.max("longest").alias("longest"),
+            F.min_by("longest", F.when(longest.isNotNull(), place)).alias("longest"),
         )
+        .select(key, *StructType.fromDDL(FOUND_SCHEMA).names)
     )
 
 

@@ -53,6 +53,19 @@ def test_passages(spark, monkeypatch, passes):
     assert decontaminate.clean_documents(rows, items).count() == sum(r.n == 0 for r in got)
 
 
+def test_passes_keep_documents_that_share_an_id_apart(spark, monkeypatch):
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    docs = spark.createDataFrame(documents(), SCHEMA)
+
+    def found():
+        rows = decontaminate.find_passages(docs, items).withColumn("n", decontaminate.hit_words(F.col("hits"))).collect()
+        return sorted(((r.doc_id, r.n_words, r.n, sorted(r["items"]), r.longest) for r in rows), key=str)
+
+    at_once = found()
+    monkeypatch.setattr(decontaminate, "PASS_BYTES", 1000)
+    assert len(at_once) == len(documents()) and found() == at_once
+
+
 def test_suffix_order():
     tokens = np.random.default_rng(3).integers(1, 4, 400).astype(np.uint64)
     order = decontaminate.sorted_suffixes(tokens, 1000)
