@@ -85,30 +85,34 @@ def _first_not_before(tokens: np.ndarray, order: np.ndarray, queries: np.ndarray
 @dataclass(frozen=True)
 class TestSuffixes:
     """Windows of all items: their words (rows filled up with 0), sizes, item
-    names and places in the items."""
+    numbers and names (None where an item has none) and places in the items."""
 
     words: np.ndarray
     sizes: np.ndarray
+    numbers: np.ndarray
     items: np.ndarray
     at: np.ndarray
 
 
-def test_suffixes(names: list[str], texts: pa.Array, window: int) -> TestSuffixes:
+def test_suffixes(names: list[str | None], texts: pa.Array, window: int) -> TestSuffixes:
     """Every suffix of each item that fills a window. A shorter item has one
     window of all its words, an item without words has none."""
     data, offsets = text_bytes(texts)
     hashes, starts = hash_words(data, offsets, LETTERS_AND_DIGITS)
-    rows, sizes, items, at = [], [], [], []
+    rows, sizes, numbers, items, at = [], [], [], [], []
     for n, name in enumerate(names):
         own = hashes[starts[n] : starts[n + 1]]
         size = min(window, len(own))
         for k in range(len(own) - size + 1 if size else 0):
             rows.append(np.pad(own[k : k + size], (0, window - size)))
             sizes.append(size)
+            numbers.append(n)
             items.append(name)
             at.append(k)
     words = np.array(rows, dtype=np.uint64).reshape(-1, window)
-    return TestSuffixes(words, np.array(sizes, np.int64), np.array(items, dtype=object), np.array(at, np.int64))
+    return TestSuffixes(
+        words, np.array(sizes, np.int64), np.array(numbers, np.int64), np.array(items, dtype=object), np.array(at, np.int64)
+    )
 
 
 def _search(tokens: np.ndarray, tests: TestSuffixes) -> tuple[np.ndarray, np.ndarray]:
@@ -137,18 +141,19 @@ def _describe(place: np.ndarray, which: np.ndarray, tests: TestSuffixes) -> dict
     ends = place + tests.sizes[which]
     hit = np.unique(np.concatenate([np.arange(a, b) for a, b in set(zip(place.tolist(), ends.tolist(), strict=True))]))
     first, last = _runs(hit)
-    _, item = np.unique(tests.items[which].astype(str), return_inverse=True)
-    shift = place - tests.at[which]
-    order = np.lexsort((place, shift, item))
-    a, b = _runs(place[order], shift[order], item[order])
+    number, shift = tests.numbers[which], place - tests.at[which]
+    order = np.lexsort((place, shift, number))
+    a, b = _runs(place[order], shift[order], number[order])
     words = ends[order][b] - place[order][a]
-    best = int(np.argmax(words))
-    start = order[a[best]]
+    # Of equally long matches, one with a named item, by name and place.
+    names = tests.items[which]
+    longest = order[a[words == words.max()]]
+    start = min(longest, key=lambda k: (names[k] is None, names[k] or "", shift[k], place[k]))
     return {
         "hits": [{"first": int(x), "end": int(y) + 1} for x, y in zip(hit[first], hit[last], strict=True)],
-        "items": sorted(set(tests.items[which])),
+        "items": sorted(set(names) - {None}),
         "longest": {
-            "words": int(words[best]), "at": int(place[start]), "item": tests.items[which[start]],
+            "words": int(words.max()), "at": int(place[start]), "item": names[start],
             "item_at": int(tests.at[which[start]]),
         },
     }
@@ -190,7 +195,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", wi
     ``benchmark`` has ``item_id`` and ``text``; null and empty texts have no
     words on either side. Returns per document ``n_words``, the hit stretches
     of words (``hits``), the ``items`` found and the ``longest`` match. Documents
-    may lack or share a ``key``; each has a row of its own.
+    may lack or share a ``key``; each has a row of its own. Items without an id
+    are searched like all others, but ``items`` can't name them.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -204,15 +210,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", wi
     schema = StructType([*document.schema, *StructType.fromDDL(FOUND_SCHEMA)])
     results = []
     for n in range(passes):
-        part = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == n)
-        items = part.select(F.col("item_id").cast("string").alias("item"), "text").where("item IS NOT NULL").collect()
+        item = F.xxhash64("item_id", F.when(F.col("item_id").isNull(), F.col("text")))
+        part = benchmark.where(F.pmod(item, F.lit(passes)) == n)
+        items = part.select(F.col("item_id").cast("string").alias("item"), "text").collect()
         tests = test_suffixes([r.item for r in items], pa.array([r.text for r in items], pa.string()), window)
         results.append(source.mapInArrow(_searcher(tests, to_arrow_schema(schema)), schema))
     if passes == 1:
         return results[0]
     # Of equally long matches, the one that a single pass would name.
     longest = F.col("longest")
-    place = F.struct(-longest["words"], longest["item"], longest["at"] - longest["item_at"], longest["at"])
+    place = F.struct(-longest["words"], longest["item"].isNull(), longest["item"], longest["at"] - longest["item_at"], longest["at"])
     return (
         reduce(DataFrame.unionByName, results)
         .groupBy(document.columns)
@@ -234,7 +241,7 @@ def hit_words(hits: Column) -> Column:
 
 def clean_documents(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Numbered documents without those that hold a benchmark window."""
-    affected = find_passages(rows, benchmark, ROW).where(F.size("items") > 0)
+    affected = find_passages(rows, benchmark, ROW).where(F.size("hits") > 0)
     return rows.join(affected.select(ROW), ROW, "left_anti")
 
 

@@ -66,6 +66,19 @@ def test_passes_keep_documents_that_share_an_id_apart(spark, monkeypatch):
     assert len(at_once) == len(documents()) and found() == at_once
 
 
+@pytest.mark.parametrize("pass_bytes", [1 << 20, 200])
+def test_items_without_an_id_are_found(spark, monkeypatch, pass_bytes):
+    monkeypatch.setattr(decontaminate, "PASS_BYTES", pass_bytes)
+    items = spark.createDataFrame([(None, prose(2, 60)), (None, prose(9, 30)), (3, prose(8, 20))], "item_id long, text string")
+    texts = [prose(2, 60), f"{prose(9, 30)} {prose(8, 20)}", prose(7, 50)]
+    rows = numbered(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r.doc_id: r for r in decontaminate.find_passages(rows, items).collect()}
+    assert [(got[i]["items"], got[i].longest and (got[i].longest.words, got[i].longest.item)) for i in range(3)] == [
+        ([], (60, None)), (["3"], (30, None)), ([], None)
+    ]
+    assert [r.doc_id for r in decontaminate.clean_documents(rows, items).collect()] == [2]
+
+
 def test_suffix_order():
     tokens = np.random.default_rng(3).integers(1, 4, 400).astype(np.uint64)
     order = decontaminate.sorted_suffixes(tokens, 1000)
