@@ -45,8 +45,8 @@ def reply_chain(conversations: DataFrame) -> DataFrame:
 
 
 def branches(messages: DataFrame) -> DataFrame:
-    """Every message of every branch: ``tree``, ``leaf``, ``message`` and its
-    distance ``back`` from the leaf.
+    """Every message of every branch: ``tree`` (never null), ``leaf``,
+    ``message`` and its distance ``back`` from the leaf.
 
     A message whose parent is absent starts a tree of its own. Messages that
     answer each other in a circle have no first message, so trees with such a
@@ -79,8 +79,11 @@ def format_branches(messages: DataFrame, best: int | None = None) -> DataFrame:
     ``messages`` has ``tree``, ``message``, ``answers``, ``role``, ``text`` and
     ``score``. Null roles and texts are empty, null scores count as 0. With
     ``best``, only so many branches of each tree are written. ``loss`` lists
-    the assistant texts as stretches of ``formatted`` in code points.
+    the assistant texts as stretches of ``formatted`` in code points. Messages
+    with a null ``tree`` are one tree.
     """
+    # A struct is never null itself, so joins match a null tree as well.
+    messages = messages.withColumn("tree", F.struct(F.col("tree").alias("id"), F.col("tree").isNull().alias("missing")))
     content = messages.select(
         "tree",
         "message",
@@ -109,7 +112,7 @@ def format_branches(messages: DataFrame, best: int | None = None) -> DataFrame:
     ranked = written.withColumn("rank", rank)
     if best is not None:
         ranked = ranked.where(F.col("rank") <= best)
-    return ranked.select("tree", "leaf", "rank", "score", F.array_join("pieces.piece", "").alias("formatted"), "loss")
+    return ranked.select(F.col("tree.id").alias("tree"), "leaf", "rank", "score", F.array_join("pieces.piece", "").alias("formatted"), "loss")
 
 
 def read_turns(formatted: Column) -> Column:

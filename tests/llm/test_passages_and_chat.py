@@ -126,3 +126,11 @@ def test_long_and_repeated_turns(spark):
     assert (got[1].n_turns, got[2].n_turns, got[2].loss_chars) == (70, 2, 0)
     assert got[1].loss_chars == sum(len(t) for _, n, r, t in rows[:70] if r == "assistant")
     assert chat_format.conversation_digests(chats.limit(0)).count() == 0
+
+
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    # Made-up turns.
+    rows = [(None, 1, "user", "ask"), (None, 2, "assistant", "answer"), (0, 1, "user", "other")]
+    chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat_format.conversation_digests(chats).collect()}
+    assert got == {None: (2, 6), 0: (1, 0)}
