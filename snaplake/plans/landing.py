@@ -9,6 +9,7 @@ reads file contents.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ from ..operators.history import consecutive_steps, pair_with_previous
 from ..operators.quality import expect_non_empty, expect_true, quality_gate
 from ..session import cut_lineage, work_dir
 from ..sources.csv_files import data_records, file_headers, file_layout, header_collisions, typed_cells
-from ..sources.lake import read_snapshot, snapshot_dir, write_snapshot
+from ..sources.lake import SUCCESS_MARKER, directory_files, read_snapshot, snapshot_dir, write_snapshot
 from ..sources.tables import read_table
 from .silver import FIRST_YEAR, as_of_date
 
@@ -399,11 +400,20 @@ def _as_uri(path: str) -> str:
 
 
 def read_landed_dir(spark: SparkSession, directory: str) -> DataFrame:
-    """List a landed directory as (path, modification_time, length, content)."""
+    """List a landed directory as (path, modification_time, length, content).
+
+    Every landed file is read, whatever its ending; the manifest is not. Spark
+    can't read names that start with ``_`` or ``.``, so these raise.
+    """
+    record = spark.read.option("pathGlobFilter", "*.parquet").parquet(directory)
+    own = {SUCCESS_MARKER, *(path.rsplit("/", 1)[-1] for path in record.inputFiles())}
+    names = [name for name, _ in directory_files(spark, directory) if name not in own]
+    hidden = [name for name in names if name.startswith(("_", "."))]
+    if hidden:
+        raise ValueError(f"landed files with hidden names can't be read: {', '.join(sorted(hidden))}")
     return (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .load(directory)
+        .load([f"{directory}/" + re.sub(r"([{}\[\]*?\\])", r"\\\1", name) for name in names])
         .select("path", "modificationTime", "length", "content")
         .withColumnRenamed("modificationTime", "modification_time")
     )
