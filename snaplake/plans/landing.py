@@ -18,16 +18,17 @@ from pyspark.sql import functions as F
 from ..functions.numbers import OUTCOME_ERROR, coercion_outcome, whole_number
 from ..functions.paths import SNAPSHOT_PREFIX, file_name, is_iso_date, iso_date, snapshot_of_path
 from ..functions.text import MISSING_TOKENS
-from ..operators.columns import ColumnError
+from ..operators.columns import ColumnError, col
 from ..operators.history import consecutive_steps, pair_with_previous
 from ..operators.quality import expect_non_empty, expect_true, quality_gate
-from ..session import cut_lineage, work_dir
-from ..sources.csv_files import data_records, file_headers, file_layout, header_collisions, typed_cells
+from ..session import arrow_batch_bytes, stored, work_dir
+from ..sources.csv_files import BATCH_BYTES, data_records, file_headers, file_records, header_collisions, typed_cells
 from ..sources.lake import SUCCESS_MARKER, directory_files, read_snapshot, snapshot_dir, write_snapshot
 from ..sources.tables import read_table
 from .silver import FIRST_YEAR, as_of_date
 
 TEXT_COLUMNS = ("country", "year", "iso_code", "continent")
+NOTE_COLUMN = "source_note"
 NUMBER_COLUMNS = (
     "population",
     "gdp",
@@ -134,7 +135,7 @@ def late_files(files: DataFrame) -> DataFrame:
 def header_names(files: DataFrame) -> DataFrame:
     """Per non-empty file and header position: raw name, normalized name and
     whether it collides with another position of the same file."""
-    layout = file_headers(files)
+    layout = file_headers(file_records(files, headers_only=True))
     zipped = F.arrays_zip(
         F.col("raw_names").alias("raw_name"),
         F.col("names").alias("column_name"),
@@ -152,33 +153,26 @@ def header_names(files: DataFrame) -> DataFrame:
 
 def raw_shape(files: DataFrame) -> DataFrame:
     """Per file (empty ones included): data records, header fields, and
-    records shorter or longer than the header. Computed inside each file's
-    row with array functions, so no shuffle is needed; the field count of
-    every record is taken once, in a projection of its own, and both
-    comparisons read it."""
-    from ..sources.csv_files import split_fields
-
-    layout = file_layout(files)
-    widths = layout.select(
-        "path", "raw_names", "data", F.transform(F.col("data"), lambda r: F.size(split_fields(r))).alias("__widths")
-    )
-    n_header = F.coalesce(F.size(F.col("raw_names")), F.lit(0))
-    return widths.select(
-        "path",
-        F.size("data").cast("long").alias("data_rows"),
-        F.when(F.col("raw_names").isNull(), F.lit(0)).otherwise(n_header).cast("int").alias("columns"),
-        F.size(F.filter("__widths", lambda w: w < n_header)).cast("long").alias("short_rows"),
-        F.size(F.filter("__widths", lambda w: w > n_header)).cast("long").alias("long_rows"),
+    records shorter or longer than the header."""
+    records = file_records(files).select("path", "record_no", "width")
+    heads = records.where("record_no = 0").select("path", F.col("width").alias("columns"))
+    width, columns = F.col("width"), F.col("columns")
+    shapes = records.join(heads, "path").groupBy("path", "columns").agg(
+        F.count_if(F.col("record_no") > 0).alias("data_rows"),
+        F.count_if((F.col("record_no") > 0) & (width < columns)).alias("short_rows"),
+        F.count_if((F.col("record_no") > 0) & (width > columns)).alias("long_rows"),
     )
+    every = files.select("path").join(shapes, "path", "left").fillna(0)
+    return every.select("path", "data_rows", "columns", "short_rows", "long_rows")
 
 
 def long_records(files: DataFrame) -> DataFrame:
     """Data records with more fields than their file's header."""
-    recs = data_records(file_layout(files))
+    recs = data_records(file_records(files))
     return recs.select(
         "path",
         "record_no",
-        F.size("fields").cast("int").alias("fields"),
+        F.col("width").alias("fields"),
         F.size("names").cast("int").alias("header_fields"),
     ).where(F.col("fields") > F.col("header_fields"))
 
@@ -190,7 +184,7 @@ def schema_changes(files: DataFrame) -> DataFrame:
     Headers are read once; each snapshot's column set is paired with the
     previous snapshot's by :func:`pair_with_previous`.
     """
-    layout = file_headers(files)
+    layout = file_headers(file_records(files, headers_only=True))
     cols = (
         layout.select(iso_date(F.col("snapshot")).alias("snapshot_date"), F.explode("names").alias("column_name"))
         .where(F.col("snapshot_date").isNotNull())
@@ -202,7 +196,7 @@ def schema_changes(files: DataFrame) -> DataFrame:
     return both.where(change.isNotNull()).select("snapshot_date", "previous_date", "column_name", change.alias("change"))
 
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 _BOOL_TEXTS = ["True", "False", "TRUE", "FALSE", "true", "false"]
 
 
@@ -212,7 +206,7 @@ def inferred_types(files: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     gaps is double, a boolean column with gaps is string, an all-missing
     column is double. Cells are counted per class in one partial-combined
     aggregate."""
-    recs = data_records(file_layout(files))
+    recs = data_records(file_records(files))
     cells = recs.select(
         "snapshot",
         F.posexplode(F.arrays_zip(F.col("names").alias("n"), F.col("fields").alias("v"))).alias("pos", "c"),
@@ -224,7 +218,7 @@ def inferred_types(files: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
         F.count_if(~present).alias("gaps"),
         F.count_if(present).alias("values"),
         F.count_if(present & v.rlike(_INT_TEXT) & v.try_cast("long").isNotNull()).alias("ints"),
-        F.count_if(present & v.rlike(r"^\s*" + _DECIMAL_BODY + r"\s*$")).alias("numbers"),
+        F.count_if(present & v.rlike(r"^\s*" + _DECIMAL_BODY + r"\s*\z")).alias("numbers"),
         F.count_if(present & v.isin(_BOOL_TEXTS)).alias("bools"),
     )
     t = (
@@ -248,13 +242,11 @@ def snapshot_files(files: DataFrame, snapshot: str) -> DataFrame:
     return files.where(snapshot_of_path(F.col("path")) == F.lit(snapshot))
 
 
-def header_summary(files: DataFrame) -> tuple[list[str], str | None]:
-    """Union of normalized header names of the given files in first-seen
-    order, and a file whose headers collide after normalization (or None).
-    One job; a row per distinct name reaches the driver."""
-    heads = file_headers(files).withColumn(
-        "__collides", F.exists(header_collisions(F.col("names")), lambda x: x)
-    )
+def header_summary(headers: DataFrame) -> tuple[list[str], str | None]:
+    """Union of normalized header names in first-seen order, and a file whose
+    headers collide after normalization (or None). One job; a row per distinct
+    name reaches the driver."""
+    heads = headers.withColumn("__collides", F.exists(header_collisions(F.col("names")), lambda x: x))
     names = heads.select("path", "__collides", F.posexplode("names").alias("pos", "name"))
     rows = (
         names.groupBy("name")
@@ -269,48 +261,35 @@ def header_summary(files: DataFrame) -> tuple[list[str], str | None]:
     return [r["name"] for r in rows], bad
 
 
+def typed_records(records: DataFrame, present: list[str]) -> DataFrame:
+    """Data records with the columns that their files have: the four text
+    columns and notes as strings, every other one as double, and ``__problem``
+    (see :func:`typed_cells`). Stored, so that checks and the write read typed
+    columns instead of parsing twice."""
+    texts = [*TEXT_COLUMNS, *(c for c in present if c == NOTE_COLUMN)]
+    numbers = [c for c in NUMBER_COLUMNS if c in present] + [c for c in present if c not in (*CSV_COLUMNS, NOTE_COLUMN)]
+    return stored(typed_cells(data_records(records), texts, numbers), "typed-records")
 
 
-def parse_snapshot(files: DataFrame, snapshot: str, columns=CSV_COLUMNS, strict: bool = False) -> DataFrame:
-    """Rows of every file of one snapshot, typed: text columns as strings,
-    every other column as double. Carries the columns :func:`parse_rules` checks;
-    ``strict`` makes a non-numeric cell raise instead of being counted."""
-    recs = data_records(file_layout(snapshot_files(files, snapshot)))
-    texts = [c for c in columns if c in TEXT_COLUMNS]
-    numbers = [c for c in columns if c not in TEXT_COLUMNS]
-    typed = typed_cells(recs, texts, numbers, strict=strict)
-    return typed
-
-
-def parse_rules():
-    """Read failures: a record longer than its header, a number column holding
-    a non-numeric cell."""
-    return [
-        expect_true("long_record", F.col("__fields") > F.col("__header_fields")),
-        expect_true("non_numeric_cell", F.col("__bad_numbers") > 0),
-    ]
+def parse_snapshot(files: DataFrame, snapshot: str) -> tuple[DataFrame, list[str]]:
+    """Typed records of one snapshot's files, and the names of their columns.
+    Raises on the first record that can't be read."""
+    records = file_records(snapshot_files(files, snapshot))
+    present, collided = header_summary(file_headers(records))
+    if collided is not None:
+        raise CsvReadError(f"headers of {collided} collide after normalization")
+    typed = typed_records(records, present)
+    bad = typed.where("__problem IS NOT NULL").agg(F.min(F.struct("__path", "__record_no", "__problem"))).first()[0]
+    if bad is not None:
+        raise CsvReadError(f"snapshot {snapshot}: {bad['__problem']} in {bad['__path']} record {bad['__record_no']}")
+    return typed, present
 
 
 def read_snapshot_csv(files: DataFrame, snapshot: str) -> DataFrame:
-    """Parse one snapshot's CSV files into the fixed landed columns.
-
-    Fails fast like Spark's own CSV reader in FAILFAST mode: a record longer
-    than its header raises whenever rows are produced (a count included),
-    and a number column holding a non-numeric cell raises when that column
-    is computed. Both checks ride along with the single parse: the long
-    record check compares two array sizes, and the number check is part of
-    each number column's own parse.
-    """
-    typed = parse_snapshot(files, snapshot, strict=True)
-    long_record = F.col("__fields") > F.col("__header_fields")
-    problem = F.concat(
-        F.lit(f"snapshot {snapshot}: record longer than its header in "),
-        F.col("path"),
-        F.lit(" record "),
-        F.col("record_no").cast("string"),
-    )
-    checked = typed.where(F.when(long_record, F.raise_error(problem)).otherwise(F.lit(True)))
-    return checked.select(*CSV_COLUMNS)
+    """Parse one snapshot's CSV files into the fixed landed columns; columns
+    that no file has are null. One record that can't be read fails the read."""
+    typed, _ = parse_snapshot(files, snapshot)
+    return typed.select(*[F.col(c) if c in typed.columns else F.lit(None).cast("double").alias(c) for c in CSV_COLUMNS])
 
 
 # ------------------------------------------------------------ landing
@@ -354,18 +333,8 @@ def land_files(files: DataFrame, source_segment: str, bronze_root: str, landed_o
             yield pd.DataFrame(out, columns=["file_name", "length"])
 
     manifest = src.select("file_name", "content").mapInPandas(write_batches, "file_name string, length long")
-    # One file per Arrow batch: a batch holds whole file contents, so the
-    # default of thousands of rows per batch could hold gigabytes at once.
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "1")
-    try:
+    with arrow_batch_bytes(spark, BATCH_BYTES):
         rows = manifest.collect()  # one small row per landed file
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
     day = dt.date.fromisoformat(landed_on)
     listing = spark.createDataFrame(
         [(r["file_name"], int(r["length"]), day) for r in rows], "file_name string, length long, landed_on date"
@@ -432,29 +401,20 @@ def silver_from_csv(
     year, drop incomplete rows, gate, publish. Returns the written rows and a
     profile (raw rows and columns).
 
-    All row checks (long records, non-numeric measures, fractional years,
-    emptiness, year range, negative co2) share one aggregate, run in that
-    order before anything is written. The parsed rows are materialized once
-    in the shared checkpoint folder, so the gate and the write read typed
-    columns instead of parsing the CSV text twice.
+    All row checks (fractional years, emptiness, year range, negative co2)
+    share one aggregate, run in that order before anything is written.
     """
     date = resolve_snapshot(files, snapshot)
-    mine = snapshot_files(files, date)
-    present, collided = header_summary(mine)
+    typed, present = parse_snapshot(files, date)
     missing = [c for c in ("country", "year") if c not in present]
     if missing:
         raise ColumnError(f"snapshot {date} lacks required columns: {', '.join(missing)}")
-    if collided is not None:
-        raise CsvReadError(f"headers of {collided} collide after normalization")
     columns = [c for c in CSV_COLUMNS if c in present] + [c for c in present if c not in CSV_COLUMNS]
-    typed = parse_snapshot(files, date, columns)
     year_text = F.col("year")
-    typed = cut_lineage(
-        typed.withColumns({"year": whole_number(year_text), "__year_outcome": coercion_outcome(year_text)})
-    )
+    typed = typed.withColumns({"year": whole_number(year_text), "__year_outcome": coercion_outcome(year_text)})
     kept = F.col("country").isNotNull() & F.col("year").isNotNull()
     year_max = as_of_date(as_of).year
-    rules = parse_rules() + [
+    rules = [
         expect_true("fraction_year", F.col("__year_outcome") == F.lit(OUTCOME_ERROR)),
         expect_non_empty("empty", rows=kept),
         expect_true("year_range", kept & ((F.col("year") < FIRST_YEAR) | (F.col("year") > year_max))),
@@ -463,7 +423,7 @@ def silver_from_csv(
         expect_non_empty("raw_rows"),
     ]
     counts = quality_gate(typed, rules)
-    rows = typed.where(kept).select(*columns)
+    rows = typed.where(kept).select(*[col(c) for c in columns])
     write_snapshot(rows, silver_root, date)
     out = read_snapshot(files.sparkSession, silver_root, date)
     profile = {"snapshot": date, "raw_rows": counts["raw_rows"], "columns": len(present)}

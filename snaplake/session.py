@@ -8,10 +8,12 @@ mode with nothing configured.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "snaplake") -> SparkSession:
@@ -65,3 +67,30 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the checkpoint root and read it back.
+
+    Like a checkpoint, but columnar: later steps read only the columns that
+    they need.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def arrow_batch_bytes(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Hand at most about ``limit`` bytes at a time to Python on executors, for
+    the jobs that run inside. Batches are otherwise bounded by rows only."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(limit))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

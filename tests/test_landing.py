@@ -326,20 +326,46 @@ CSV_TEXTS = [
 ]
 
 
-def test_records_match_the_standard_csv_reader(spark):
-    import csv
-    import io
+def _cut(content, rng, longest):
+    """Chunks of random sizes, with their offsets."""
+    at, chunks = 0, []
+    while at < len(content):
+        size = rng.randint(1, longest)
+        chunks.append((at, bytearray(content[at : at + size])))
+        at += size
+    return chunks
 
-    from pyspark.sql import functions as F
+
+def _fields(records):
+    from snaplake.sources import csv_files
+
+    heads = {r["path"]: r["raw_names"] for r in csv_files.file_headers(records).collect()}
+    found = [(r["path"], tuple(r["fields"])) for r in csv_files.data_records(records).collect()]
+    return heads, sorted(found)
+
+
+def test_records_match_the_standard_csv_reader(spark):
+    import random
 
     from snaplake.sources import csv_files
 
-    df = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(CSV_TEXTS)], "i int, content binary")
-    fields = F.transform(csv_files.records(F.col("content")), csv_files.split_fields).alias("rows")
-    header = csv_files.split_fields(csv_files.first_record(F.col("content"))).alias("header")
-    for r in df.select("i", fields, header).collect():
-        expected = [x for x in csv.reader(io.StringIO(CSV_TEXTS[r.i].removeprefix("\ufeff"), newline="")) if x]
-        assert (r["rows"], r.header) == (expected, expected[0])
+    texts = [*CSV_TEXTS, '\ufeff"a",b\r\n"1\r\n""2""","é"\r\n5" x,"""\r\n"""\r\n' * 3]
+    expected, heads = [], {}
+    for i, text in enumerate(texts):
+        rows = [tuple(x) for x in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if x]
+        heads[str(i)] = list(rows[0])
+        expected += [(str(i), row) for row in rows[1:]]
+    files = spark.createDataFrame([(str(i), bytearray(t.encode())) for i, t in enumerate(texts)], "path string, content binary")
+    assert _fields(csv_files.file_records(files)) == (heads, sorted(expected))
+    for longest in (1, 3, 17, 70_000):
+        rng = random.Random(longest)
+        small = [(i, t) for i, t in enumerate(texts) if len(t) < 1000 or longest > 1000]
+        chunks = [(str(i), *chunk) for i, t in small for chunk in _cut(t.encode(), rng, longest)]
+        rng.shuffle(chunks)
+        chunks = spark.createDataFrame(chunks, "path string, byte_offset long, content binary")
+        own = {str(i) for i, _ in small}
+        got = _fields(csv_files.chunk_records(chunks))
+        assert got == ({i: h for i, h in heads.items() if i in own}, sorted(x for x in expected if x[0] in own)), longest
 
 
 def test_failed_write_keeps_the_old_snapshot(spark, scratch):
