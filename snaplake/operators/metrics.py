@@ -16,6 +16,16 @@ def sum_or_zero(c: str | Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0.0))
 
 
+def exact_sum_or_zero(column: str) -> Column:
+    """Like :func:`sum_or_zero`, but the same in whatever order rows are added,
+    so equal rows always give equal sums, and ties stay ties.
+
+    Values are added as decimals with 12 places, for up to 26 digits before
+    the point.
+    """
+    return F.coalesce(F.sum(col(column).cast("decimal(38,12)")).cast("double"), F.lit(0.0))
+
+
 def mean_of(c: str | Column) -> Column:
     """Unweighted mean of the non-null values; null when there are none."""
     return F.avg(col(c) if isinstance(c, str) else c)

@@ -27,6 +27,7 @@ from ..operators.keys import lookup_key, surrogate_keys
 from ..operators.metrics import (
     dense_rank_within,
     distinct_count,
+    exact_sum_or_zero,
     mean_of,
     sum_or_zero,
     top_n_with_ties,
@@ -92,10 +93,10 @@ def star(silver: DataFrame, by: Sequence[str] = BY_SNAPSHOT, carry: Sequence[str
 # ------------------------------------------------------------------ aggregates
 
 
-def global_by_year(fact: DataFrame, by: Sequence[str] = BY_SNAPSHOT, keyed_only: bool = False) -> DataFrame:
+def global_by_year(fact: DataFrame, by: Sequence[str] = BY_SNAPSHOT, keyed_only: bool = False, rounded: bool = True) -> DataFrame:
     """Per year: total co2 (0 when all null, 2 places), mean co2 (4 places) and
     distinct keyed countries. Keyless aggregate rows count in the sums unless
-    ``keyed_only``."""
+    ``keyed_only``. Without ``rounded``, sums and means keep all places."""
     require_columns(fact, ["co2", "year", "country_sk"], "fact")
     src = fact.where(col("country_sk").isNotNull()) if keyed_only else fact
     g = src.groupBy(*[col(c) for c in by], "year").agg(
@@ -103,6 +104,8 @@ def global_by_year(fact: DataFrame, by: Sequence[str] = BY_SNAPSHOT, keyed_only:
         mean_of("co2").alias("avg_co2"),
         distinct_count("country_sk").cast("long").alias("country_count"),
     )
+    if not rounded:
+        return g
     return g.select(
         *[col(c) for c in by],
         "year",
@@ -117,7 +120,7 @@ def country_year_totals(fact: DataFrame, by: Sequence[str] = BY_SNAPSHOT, measur
     Only keyless rows are left out; every other key value, null included,
     forms its own group."""
     keyed = fact.where(col("country_sk").isNotNull())
-    return keyed.groupBy(*[col(c) for c in by], "year", "country_sk").agg(sum_or_zero(measure).alias("total_co2"))
+    return keyed.groupBy(*[col(c) for c in by], "year", "country_sk").agg(exact_sum_or_zero(measure).alias("total_co2"))
 
 
 def top_emitters(fact: DataFrame, n: int = TOP_N, by: Sequence[str] = BY_SNAPSHOT) -> DataFrame:
@@ -140,12 +143,13 @@ def per_capita(
     fact: DataFrame,
     by: Sequence[str] = BY_SNAPSHOT,
     scale: float = 1,
-    places: int = 6,
+    places: int | None = 6,
     name: str = "co2_per_capita",
 ) -> DataFrame:
     """Summed co2 times ``scale`` over mean population, per snapshot, year and
     keyed country, for groups whose mean population is above 0; rounded half
-    to even at ``places``. No unit conversion unless ``scale`` says so."""
+    to even at ``places``, or not at all if that is None. No unit conversion
+    unless ``scale`` says so."""
     require_columns(fact, ["co2", "population"], "fact")
     keyed = fact.where(col("country_sk").isNotNull())
     g = keyed.groupBy(*[col(c) for c in by], "year", "country_sk").agg(
@@ -153,7 +157,7 @@ def per_capita(
     )
     value = positive_ratio(F.col("total") * F.lit(scale), F.col("pop"))
     return g.where(F.col("pop") > 0).select(
-        *[col(c) for c in by], "year", "country_sk", round_half_even(value, places).alias(name)
+        *[col(c) for c in by], "year", "country_sk", (value if places is None else round_half_even(value, places)).alias(name)
     )
 
 
