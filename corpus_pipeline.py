@@ -42,12 +42,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
+    """Documents as often as the mix takes them. ``epoch`` replaces a column of
+    that name."""
     rows = numbered(docs, "mix-documents")
     sizes = stored(rows.select(ROW, "doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "mix-rows")
-    taken = mixing.mix(sizes).where("repeats > 0").select(ROW, "repeats")
-    epochs = F.explode(F.sequence(F.lit(1).cast("long"), F.col("repeats"))).alias("epoch")
-    return rows.join(taken, ROW).select(*docs.columns, epochs)
+    taken = mixing.mix(sizes).where("repeats > 0").select(ROW, F.col("repeats").alias("__repeats"))
+    epochs = F.explode(F.sequence(F.lit(1).cast("long"), F.col("__repeats"))).alias("epoch")
+    return rows.join(taken, ROW).select(*[c for c in docs.columns if c != "epoch"], epochs)
 
 
 STAGES = [

@@ -79,8 +79,11 @@ def drop_common_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS, batch
 
     ``rows`` are numbered documents (``__row``, ``doc_id``, ``text``). A line
     repeated within a document counts once for it. Lines without a key stay.
-    Returns per row the ``kept`` text, ``n_lines`` and ``n_dropped``.
+    Returns per row the ``kept`` text, ``n_lines`` and ``n_dropped``. Rows that
+    repeat an id are documents of their own, an empty table gives no rows, and
+    other columns are not read, whatever their names.
     """
+    rows = rows.select(ROW, "doc_id", "text")
     hashes = stored(
         rows.select(
             ROW,

@@ -191,10 +191,12 @@ def near_copies(rows: DataFrame) -> DataFrame:
     lower-cased. A document of fewer than five words has them all as its one
     shingle; one without words has none and links with nothing. Returns each
     row with ``n_shingles``, the ``component`` (a row number) and its smallest
-    ``component_id`` (a ``doc_id``, null only if all are).
+    ``component_id`` (a ``doc_id``, null only if all are). Ids are whole numbers
+    or texts; rows that repeat one are linked like any others. An empty table
+    gives no rows, and other columns are not read.
     """
-    schema = f"{ROW} long, doc_id long, n_shingles long, d1 long, d2 long, keys array<long>"
-    texts = rows.select(ROW, F.col("doc_id").cast("long").alias("doc_id"), "text")
+    schema = f"{ROW} long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_shingles long, d1 long, d2 long, keys array<long>"
+    texts = rows.select(ROW, "doc_id", "text")
     sets = stored(texts.mapInArrow(_describe, schema), "shingle-sets")
     classes = sets.where("n_shingles > 0").groupBy("d1", "d2", "n_shingles").agg(F.min(ROW).alias("first"))
     classes = stored(classes, "set-classes")

@@ -33,8 +33,8 @@ IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # What may be an identifier: a stretch of its characters with five digits or an at sign.
-CANDIDATE = re.compile(r"(?<![\w@.+-])[\w.+(-][\w.%+()@-]*(?:[ -][0-9]{2,}[0-9-]*)*", re.ASCII)
-BEFORE = re.compile(r"([^\W\d_]+)[^\w]{1,3}([^\W\d_]+)\W{0,4}\Z")
+CANDIDATE = re.compile(r"[\w.+(-][\w.%+()@-]*(?:[ -][0-9]{2,}[0-9-]*)*", re.ASCII)
+STRETCH = frozenset(LOCAL_PART + "()@")
 
 SPAN = "struct<first:long,kind_no:int,kind:string,end:long>"
 MENTION = "struct<kind:string,first:long,end:long,pattern:string,value:string>"
@@ -53,6 +53,12 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether digits, leading zeros allowed, name a number up to 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or 0) < 256
+
+
 def passes_luhn(digits: str) -> bool:
     """Whether the check digit of a card number is right."""
     doubled = sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -62,7 +68,7 @@ def passes_luhn(digits: str) -> bool:
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of all values in a strict form, in order."""
     found = [(a, 0, b) for a, b in emails(text)]
-    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.groups())]
+    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(_is_byte(p) for p in m.groups())]
     for m in CARD.finditer(text):
         if len(m[0]) > 13:
             digits = re.sub("[ -]", "", m[0])
@@ -73,6 +79,27 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _word_before(text: str, at: int, gap: int) -> tuple[int, int]:
+    """Where the whole word before ``at`` is, at most ``gap`` characters away;
+    empty if there is none."""
+    end = at
+    while end > 0 and at - end < gap and not (text[end - 1].isalnum() or text[end - 1] == "_"):
+        end -= 1
+    begin = end
+    while begin > 0 and text[begin - 1].isalpha():
+        begin -= 1
+    return begin, end
+
+
+def words_before(text: str, at: int) -> str | None:
+    """The two words that introduce a value, lower-cased."""
+    second, end = _word_before(text, at, 4)
+    first, first_end = _word_before(text, second, 3)
+    if second == end or first == first_end or first_end == second:
+        return None
+    return f"{text[first:first_end]} {text[second:end]}".lower()
+
+
 DIGITS = re.compile(r"[0-9][^\s]{0,3}[0-9]|@")
 
 
@@ -80,13 +107,18 @@ def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """Values with the two words before them: the strict ones with their kind,
     and other stretches that may be identifiers without."""
     places = [(a, b, KINDS[k]) for a, k, b in spans]
-    taken, at = sorted((a, b) for a, _, b in spans), 0
+    taken = sorted((a, b) for a, _, b in spans)
+    at = begin = seen = 0
     for near in DIGITS.finditer(text):
         if near.start() < at:
             continue
-        begin = near.start()
-        while begin > at and near.start() - begin < 64 and not text[begin - 1].isspace():
-            begin -= 1
+        # Back to where the stretch begins, but never over the same text twice.
+        low, back = max(at, seen), near.start()
+        while back > low and text[back - 1] in STRETCH:
+            back -= 1
+        if back > seen or at >= seen:
+            begin = back
+        seen = near.start()
         m = CANDIDATE.match(text, begin)
         if not m:
             continue
@@ -101,9 +133,8 @@ def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
                 last += 1
             if last < len(taken) and taken[last][0] < b:
                 continue
-        before = BEFORE.search(text[max(0, a - 60) : a])
-        if before:
-            pattern = f"{before[1]} {before[2]}".lower()
+        pattern = words_before(text, a)
+        if pattern:
             out.append({"kind": kind, "first": a, "end": b, "pattern": pattern, "value": text[a:b].lower()})
     return out
 

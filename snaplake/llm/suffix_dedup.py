@@ -195,7 +195,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Cut every repeated string of 100 bytes out of ``docs`` (``doc_id``, ``text``).
+    """Cut every repeated string of 100 bytes out of ``docs`` (``doc_id``, a
+    whole number, and ``text``). Other columns are not read.
 
     Returns per document ``n_bytes``, ``n_removed``, ``n_spans`` (maximal runs
     of removed bytes) and ``kept``, the remaining bytes, or null where nothing

@@ -18,17 +18,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .word_hashes import LOWER, byte_set, hash_beginnings, shards, text_bytes, word_places
+from .word_hashes import LOWER, byte_set, hash_beginnings, hash_pairs, hash_words, shards, text_bytes, word_places
 
-# The fit reads about so many labelled documents at most, chosen by a hash.
-SAMPLE_DOCUMENTS = 16_000
+# The fit reads about so many labelled documents and bytes of text at most,
+# chosen by a hash.
+SAMPLE_DOCUMENTS, SAMPLE_BYTES = 16_000, 128 << 20
 FEATURE_BITS = 20
-LENGTHS = (4, 5, 6, 16)
+LENGTHS = (4, 5, 6)
 # Twice the log-likelihood ratio from which a feature counts as telling.
 TELLING = 12.0
 STEPS, RATE, PENALTY = 400, 0.1, 2e-4
 LETTERS = byte_set((0x61, 0x7A), (0x80, 0xFF))
 SENTENCE_ENDS = byte_set((0x0A, 0x0A), (0x21, 0x21), (0x2E, 0x2E), (0x3F, 0x3F))
+# The ends of sentences in Chinese and Japanese: full stop, exclamation and
+# question mark.
+WIDE_ENDS = tuple(np.frombuffer(mark.encode(), np.uint8) for mark in "\u3002\uff01\uff1f")
 
 SCORE_SCHEMA = "score double, offending array<struct<first:long,end:long,score:double>>"
 
@@ -61,9 +65,12 @@ def _sigmoid(z: np.ndarray | float) -> np.ndarray:
 
 def split_sentences(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None = None) -> Sentences:
     """Sentences of the texts, and the features (of ``wanted``) in each: whole
-    words and how they begin. A text has one sentence at least."""
+    words, how they begin, and pairs of characters in scripts without spaces.
+    A text has one sentence at least."""
     data = LOWER[data]
     ends = np.flatnonzero(SENTENCE_ENDS[data]) + 1
+    for a, b, c in WIDE_ENDS:
+        ends = np.union1d(ends, np.flatnonzero((data[:-2] == a) & (data[1:-1] == b) & (data[2:] == c)) + 3)
     first = np.unique(np.concatenate([offsets[:-1], ends[ends < len(data)]]))
     text = np.searchsorted(offsets, first, side="right") - 1
     empty = np.setdiff1d(np.arange(len(offsets) - 1), text)
@@ -73,11 +80,16 @@ def split_sentences(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray |
     end = np.minimum(np.append(first[1:], len(data)), offsets[text + 1])
     starts, sizes = word_places(data, offsets, LETTERS)
     of_word = np.searchsorted(first, starts, side="right") - 1
+    pairs, places = hash_pairs(data)
+    of_pair = np.searchsorted(first, places, side="right") - 1
+    inside = places + 3 < end[of_pair]
+    hashes = [(of_word, hashed) for _, hashed in hash_beginnings(data, starts, sizes, LENGTHS)]
+    hashes += [(of_word, hash_words(data, offsets, LETTERS)[0]), (of_pair[inside], pairs[inside])]
     sentences, features = [], []
-    for length, hashed in hash_beginnings(data, starts, sizes, LENGTHS):
-        slot = ((hashed + np.uint64(length)) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+    for sentence, hashed in hashes:
+        slot = (hashed >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
         keep = np.arange(len(slot)) if wanted is None else np.flatnonzero(wanted[slot])
-        sentences.append(of_word[keep])
+        sentences.append(sentence[keep])
         features.append(slot[keep])
     return Sentences(text, first, end, np.concatenate(sentences), np.concatenate(features))
 
@@ -155,16 +167,22 @@ def score_texts(texts: pa.Array | pa.ChunkedArray, model: Model) -> tuple[np.nda
     return np.clip(scores, 0.0, 1.0), offending
 
 
-def train(docs: DataFrame, labels: DataFrame, bound: int = SAMPLE_DOCUMENTS) -> Model:
-    """Fit on labelled documents: all, or about ``bound`` chosen by a hash.
+def train(docs: DataFrame, labels: DataFrame, bound: int = SAMPLE_DOCUMENTS, bytes_bound: int = SAMPLE_BYTES) -> Model:
+    """Fit on labelled documents: all, or about ``bound`` chosen by a hash, and
+    fewer if their texts exceed ``bytes_bound``. Texts are read whole; one that
+    alone takes over a sixteenth of that bound is left out.
 
     ``labels`` has ``doc_id`` and ``toxic``; null labels are left out, and so
     are labels without a document.
     """
     labels = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").alias("__toxic"))
     part = min(1.0, bound / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) < part * (1 << 20))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "__toxic").toArrow()
+    place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20))
+    texts = docs.select("doc_id", "text").join(F.broadcast(labels.where(place < part * (1 << 20))), "doc_id")
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    texts = texts.where(size <= bytes_bound // 16)
+    part *= min(1.0, bytes_bound / max(1, texts.agg(F.sum(size)).first()[0] or 0))
+    sample = texts.where(place < part * (1 << 20)).select("text", "__toxic").toArrow()
     return fit(sample["text"], sample["__toxic"].to_numpy().astype(np.int64))
 
 

@@ -98,3 +98,17 @@ def hash_beginnings(
         total[own] += BYTE_CODES[data[starts[own] + k]] * powers[k]
         if k + 1 in lengths:
             yield k + 1, mixed(total)
+
+
+def hash_pairs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every two neighbouring characters that belong to scripts
+    written without spaces (Thai, Lao, Chinese, Japanese), and where they are.
+    In UTF-8 these characters have three bytes each."""
+    padded = np.append(data, 0)
+    wide = (data >= 0xE3) & (data <= 0xE9) | (data == 0xE0) & (padded[1:] >= 0xB8) & (padded[1:] <= 0xBB)
+    places = np.flatnonzero(wide)
+    places = places[:-1][np.diff(places) == 3]
+    total = np.zeros(len(places), np.uint64)
+    for k, power in enumerate(np.cumprod(np.full(6, BASE))):
+        total += BYTE_CODES[data[places + k]] * power
+    return mixed(total), places

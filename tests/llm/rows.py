@@ -2,7 +2,10 @@
 
 import random
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, score double"
+SCHEMA = (
+    "doc_id long, text string, lang string, source string, n_chars long, kept string, score double, "
+    "dropped string, repeats long, epoch long, label string"
+)
 
 WORDS = "river stone walks under bright évening clouds while the old baker counts nine silver coins at noon".split()
 
@@ -24,5 +27,6 @@ def documents() -> list[tuple]:
     ]
     texts += [f"{prose(100 + i, 12)}\n  Shared Footer \n{prose(200 + i, 5)}" for i in range(12)]
     texts += [f"SHARED FOOTER\nrare line {i // 9}\n\n" for i in range(18)]
-    rows = [(i, t, "en", None if i % 7 == 3 else f"s{i % 3}", None, "clash", 0.5) for i, t in enumerate(texts)]
-    return [*rows, rows[9], rows[9], (None, "no id", None, None, None, None, None), (9, "same id", "en", "s0", 3, None, None)]
+    clash = ("clash", 0.5, "x", 3, 4, "y")
+    rows = [(i, t, "en", None if i % 7 == 3 else f"s{i % 3}", None, *clash) for i, t in enumerate(texts)]
+    return [*rows, rows[9], rows[9], (None, "no id", *[None] * 9), (9, "same id", "en", "s0", 3, *[None] * 6)]

@@ -75,3 +75,10 @@ def test_components_of_chains_and_rings(spark):
     got = connected_components(spark.createDataFrame(links, "a long, b long"))
     assert {r.node: r.label for r in got.collect()} == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(100, 103), 100)}
     assert connected_components(spark.createDataFrame([], "a long, b long")).where(F.lit(True)).count() == 0
+
+
+def test_ids_may_be_texts(spark):
+    texts = {"b": prose(1, 90), "a": prose(1, 90) + " end", "c": prose(2, 9), None: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.near_copies(numbered(docs)).collect()}
+    assert got == {"a": "a", "b": "a", "c": "c", None: None}

@@ -9,10 +9,10 @@ from .rows import SCHEMA, documents, prose
 def test_stages_take_effect(spark, scratch):
     passage = prose(77, 40)
     extra = [
-        (500 + i, f"{prose(300 + i, 50)}. {'What a blorp ' * (i % 4 == 0)}{prose(900 + i, 20)}.", "en", "s1", 9, None, None)
+        (500 + i, f"{prose(300 + i, 50)}. {'What a blorp ' * (i % 4 == 0)}{prose(900 + i, 20)}.", "en", "s1", 9, *[None] * 6)
         for i in range(200)
     ]
-    extra += [(800, f"{prose(5, 40)} {passage}", "en", "s1", None, None, None)]
+    extra += [(800, f"{prose(5, 40)} {passage}", "en", "s1", None, *[None] * 6)]
     tables = {
         "documents": spark.createDataFrame(documents() + extra, SCHEMA),
         "labels": spark.createDataFrame([(500 + i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int"),

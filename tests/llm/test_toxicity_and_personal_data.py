@@ -34,6 +34,28 @@ def test_toxic_sentences_are_learnt_from_document_labels(spark):
     assert kept.schema == table.schema and 440 <= kept.count() <= 460
 
 
+@pytest.mark.parametrize(
+    ("plain", "insult"),
+    [("неприкосновенность", "неприкосновенщина"), ("今日は天気がとても良いです。", "今日は罵倒語がとても良いです。"), ("x" * 40 + "good", "x" * 40 + "bad")],
+)
+def test_whole_words_tell_toxic_documents(spark, plain, insult):
+    # Made-up documents that differ behind the 16th byte of a word, or inside
+    # a sentence without spaces.
+    rows = [(i, f"{prose(i, 6)}. {insult if i % 3 == 0 else plain} {prose(i + 1, 4)}", int(i % 3 == 0)) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table, table.where("doc_id < 200").select("doc_id", "toxic"))
+    got = toxicity.score_documents(table, model).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 3 == 0) for r in got)
+
+
+def test_sample_is_bounded_in_bytes(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: seen.append(sum(len(t.as_py()) for t in texts)))
+    table = spark.createDataFrame([(i, "a" * 100, 0) for i in range(2000)] + [(2000, "b" * 9000, 1)], "doc_id long, text string, toxic int")
+    toxicity.train(table, table.select("doc_id", "toxic"), bytes_bound=20_000)
+    assert 12_000 < seen[0] < 28_000
+
+
 def test_held_out_accuracy_on_documents(spark, data_root):
     got = toxicity.score_toxicity(spark, os.path.join(data_root, "sf0.1"))
     labels = read_table(spark, os.path.join(data_root, "sf0.1"), "labels")
@@ -63,7 +85,7 @@ def plain_spans(text):
             total = sum(int(d) if k % 2 == 0 else sum(map(int, str(2 * int(d)))) for k, d in enumerate(reversed(digits)))
             if {
                 "email": True,
-                "ip": kind == "ip" and all(int(p) <= 255 for p in m[0].split(".")),
+                "ip": kind == "ip" and all(re.fullmatch("0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})", p) for p in m[0].split(".")),
                 "card": 14 <= len(digits) <= 19 and total % 10 == 0,
                 "phone": 10 <= len(digits) <= 15,
             }[kind]:
@@ -75,7 +97,7 @@ def plain_spans(text):
 PERSONAL = [
     "a@b.c_d@e.f,g@h i.j@k.l.m@n.o.p", "1.2.3.4.5.6.7.8 256.1.1.1 999.1.2.3.4 0001.02.3.255", "@x.y a@ b@c d@e..f é@é.com",
     "4111 1111 1111 1111-4111-1111-1111-1111", "4111111111111111 378282246310005 5555555555554444x", "+1 (547) 555-0128. +12 +1((((((2 +1 234 567 890 123 456 78",
-    "mail" * 500 + "@" + "x.y" * 90,
+    "mail" * 500 + "@" + "x.y" * 90, "0" * 5000 + "1.2.3.4", "1.2.3." + "9" * 5000, "1." + "0" * 5000 + "2.3.4",
 ]
 
 
@@ -103,6 +125,18 @@ def test_context_finds_values_of_another_form(spark):
     assert all(not got[i].learnt for i in got if i != 7)
 
 
+def test_values_are_found_deep_inside_tokens_and_after_long_words():
+    # Made-up values; the addresses' last part is too large.
+    deep = "x/" * 90 + "my,addr/10.20.30.400"
+    assert [(deep[m["first"] : m["end"]], m["pattern"]) for m in personal_data.mentions(deep, [])] == [("10.20.30.400", "my addr")]
+    long = "Donau" + "dampf" * 30
+    for text in (f"{long} number: 10.20.30.400", f"see {long}: 10.20.30.400"):
+        (m,) = personal_data.mentions(text, [])
+        assert m["pattern"] == text.rsplit(" ", 1)[0].rstrip(":").lower()
+    slow = "a1b2@" * 40_000 + "-" * 40_000 + "12" * 40_000
+    assert personal_data.mentions(slow, personal_data.strict_spans(slow)) is not None
+
+
 def test_personal_data_of_odd_rows(spark):
     assert personal_data.find_personal_data(spark.createDataFrame(documents(), SCHEMA)).count() == len(documents())
     assert personal_data.find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
