@@ -23,6 +23,8 @@ from .word_hashes import LOWER, byte_set, hash_beginnings, hash_pairs, hash_word
 # The fit reads about so many labelled documents and bytes of text at most,
 # chosen by a hash.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 16_000, 128 << 20
+# The fit runs on the driver, so it looks at less text at a time than scoring.
+FIT_BYTES = 1 << 20
 FEATURE_BITS = 20
 LENGTHS = (4, 5, 6)
 # Twice the log-likelihood ratio from which a feature counts as telling.
@@ -97,7 +99,7 @@ def split_sentences(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray |
 def _telling_features(data: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Flags of the features that toxic documents hold far more often."""
     seen = np.zeros((2, 1 << FEATURE_BITS))
-    for a, b in shards(offsets):
+    for a, b in shards(offsets, FIT_BYTES):
         found = split_sentences(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
         pairs = np.unique((found.text[found.sentence] << FEATURE_BITS) | found.feature)
         of = toxic[a + (pairs >> FEATURE_BITS)]
@@ -117,7 +119,7 @@ def fit(texts: pa.Array | pa.ChunkedArray, toxic: np.ndarray) -> Model:
     data, offsets = text_bytes(texts)
     wanted = _telling_features(data, offsets, toxic)
     rest, bags, feature, docs = np.zeros(len(toxic)), [], [], []
-    for a, b in shards(offsets):
+    for a, b in shards(offsets, FIT_BYTES):
         found = split_sentences(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], wanted)
         used, bag = np.unique(found.sentence, return_inverse=True)
         rest[a:b] = np.bincount(found.text, minlength=b - a) - np.bincount(found.text[used], minlength=b - a)
