@@ -3,7 +3,6 @@
 from .numbers import (
     DECIMAL_PATTERN,
     coercion_outcome,
-    is_fraction,
     nan_to_null,
     positive_ratio,
     round_half_even,
@@ -25,7 +24,6 @@ __all__ = [
     "coercion_outcome",
     "file_name",
     "fold_name",
-    "is_fraction",
     "is_iso_date",
     "is_missing_token",
     "iso_date",

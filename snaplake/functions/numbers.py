@@ -53,11 +53,6 @@ def coercion_outcome(text: Column, tokens=MISSING_TOKENS) -> Column:
     )
 
 
-def is_fraction(text: Column, tokens=MISSING_TOKENS) -> Column:
-    """True when the text is a number without a whole value."""
-    return coercion_outcome(text, tokens) == F.lit(OUTCOME_ERROR)
-
-
 def round_half_even(c: Column, places: int) -> Column:
     """Round half to even on the scaled value: ``rint(x * 10^n) / 10^n``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 SNAPSHOT_PREFIX = "snapshot_date="
 _SEGMENT = r"(^|/)snapshot_date=([^/]*)"
-_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def snapshot_of_path(path: Column) -> Column:
