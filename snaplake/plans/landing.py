@@ -200,18 +200,14 @@ _INT_TEXT = r"^[+-]?[0-9]+\z"
 _BOOL_TEXTS = ["True", "False", "TRUE", "FALSE", "true", "false"]
 
 
-def inferred_types(files: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
-    """Per snapshot and normalized column: long, double, boolean or string, as
-    a CSV reader infers them. Missing tokens are gaps; an integer column with
-    gaps is double, a boolean column with gaps is string, an all-missing
-    column is double. Cells are counted per class in one partial-combined
-    aggregate."""
-    recs = data_records(file_records(files))
-    cells = recs.select(
-        "snapshot",
-        F.posexplode(F.arrays_zip(F.col("names").alias("n"), F.col("fields").alias("v"))).alias("pos", "c"),
-    ).select("snapshot", F.col("c.n").alias("column_name"), F.col("c.v").alias("v"))
-    cells = cells.where(F.col("column_name").isNotNull())
+def cell_types(cells: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
+    """Per snapshot and column of ``cells`` (``snapshot``, ``column_name``, ``v``):
+    long, double, boolean or string, as a CSV reader infers them.
+
+    Missing tokens are gaps; an integer column with gaps is double, a boolean
+    column with gaps is string, an all-missing column is double. Cells are
+    counted per class in one partial-combined aggregate.
+    """
     v = F.col("v")
     present = v.isNotNull() & ~v.isin(list(tokens))
     g = cells.groupBy("snapshot", "column_name").agg(
@@ -228,7 +224,18 @@ def inferred_types(files: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
         .when(F.col("bools") == F.col("values"), F.when(F.col("gaps") > 0, F.lit("string")).otherwise(F.lit("boolean")))
         .otherwise(F.lit("string"))
     )
-    return g.select(F.col("snapshot").alias("snapshot_date"), "column_name", t.alias("inferred_type"))
+    return g.select("snapshot", "column_name", t.alias("type"))
+
+
+def inferred_types(files: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
+    """The type of each snapshot's normalized columns, see :func:`cell_types`."""
+    recs = data_records(file_records(files))
+    cells = recs.select(
+        "snapshot",
+        F.posexplode(F.arrays_zip(F.col("names").alias("n"), F.col("fields").alias("v"))).alias("pos", "c"),
+    ).select("snapshot", F.col("c.n").alias("column_name"), F.col("c.v").alias("v"))
+    types = cell_types(cells.where(F.col("column_name").isNotNull()), tokens)
+    return types.select(F.col("snapshot").alias("snapshot_date"), "column_name", F.col("type").alias("inferred_type"))
 
 
 _DECIMAL_BODY = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"

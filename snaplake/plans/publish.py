@@ -1,29 +1,33 @@
 """Publishing gold: the five tables of a snapshot, backfills, the end-to-end
-flow, and the manifest that tells readers a snapshot is complete.
-
-Layout under a gold root: ``<gold>/<table>/snapshot_date=<D>/`` for
-``dim_country`` and the three aggregates (unpartitioned), and for
-``fact_emissions`` with one ``year=<Y>`` directory per year. A snapshot is
-published by ``<gold>/_manifest/snapshot_date=<D>/``, written after all five
-tables with their row counts and status ``published``; a rebuild first marks
-it ``building``. Readers go through :func:`read_gold`, which refuses a
-snapshot that is not published, so they never see a half-written one.
+flow, and the manifest that tells readers which build of a snapshot counts.
+
+Every build writes its tables to folders of its own,
+``<gold>/<table>/build=<id>/snapshot_date=<D>/``, the fact with a directory
+per year below that. ``<gold>/_manifest/snapshot_date=<D>/`` is written when all
+of them are complete, and names the build. So readers never see a half-written
+snapshot, a build that stops changes nothing, and whoever has opened an earlier
+build can read on. Earlier builds stay on disk until someone removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from ..functions.paths import SNAPSHOT_PREFIX
 from ..operators.columns import col, require_columns
 from ..operators.quality import QualityError
 from ..session import work_dir
-from ..sources.lake import path_exists, read_snapshot, snapshot_dir, write_partitioned, write_snapshot
+from ..sources.lake import path_exists, snapshot_dir, write_partitioned
 from ..sources.tables import read_table
-from ..functions.paths import SNAPSHOT_PREFIX
 from . import gold
+from .gold import SNAPSHOT
 from .landing import land_files, read_landed_dir, resolve_snapshot, silver_from_csv
 
 DIM = "dim_country"
@@ -32,7 +36,9 @@ GLOBAL = "agg_global_emissions_by_year"
 TOP = "agg_top_emitters_by_year"
 PER_CAPITA = "agg_emissions_per_capita"
 GOLD_TABLES = (DIM, FACT, GLOBAL, TOP, PER_CAPITA)
+BUILD = "build"
 MANIFEST = "_manifest"
+MANIFEST_SCHEMA = f"table_name string, row_count long, {BUILD} string, layout string, {SNAPSHOT} string"
 REQUIRED = ("country", "year", "iso_code", "co2", "population")
 
 
@@ -40,153 +46,176 @@ class NotPublishedError(LookupError):
     """A gold snapshot was read before all of its tables were published."""
 
 
-def _manifest(spark: SparkSession, gold_root: str, date: str, counts: dict[str, int], status: str) -> None:
-    rows = [(t, int(counts.get(t, 0)), status) for t in GOLD_TABLES]
-    df = spark.createDataFrame(rows, "table_name string, row_count long, status string")
-    write_snapshot(df.coalesce(1), f"{gold_root}/{MANIFEST}", date)
+# ------------------------------------------------------------ reading
+
+
+def _manifest(spark: SparkSession, gold_root: str) -> DataFrame:
+    path = f"{gold_root}/{MANIFEST}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+
+
+def published_snapshots(spark: SparkSession, gold_root: str) -> DataFrame:
+    """Snapshot date, table name and row count of all published tables."""
+    return _manifest(spark, gold_root).select(col(SNAPSHOT).cast("date").alias(SNAPSHOT), "table_name", "row_count")
+
+
+def published_layouts(spark: SparkSession, gold_root: str, table: str, date: str | None = None) -> list[DataFrame]:
+    """The published rows of a gold table, one frame for each set of columns
+    and types that its snapshots have."""
+    entries = _manifest(spark, gold_root).where(F.col("table_name") == table)
+    if date is not None:
+        entries = entries.where(col(SNAPSHOT) == date)
+    layouts: dict[str, list[tuple[str, str]]] = {}
+    for r in entries.collect():  # one short row per snapshot
+        layouts.setdefault(r["layout"], []).append((r[BUILD], r[SNAPSHOT]))
+    base, found = f"{gold_root}/{table}", []
+    for layout, members in sorted(layouts.items()):
+        schema = StructType.fromJson(json.loads(layout))
+        paths = sorted({f"{base}/{BUILD}={build}" for build, _ in members})
+        rows = spark.read.schema(StructType([*schema.fields]).add(BUILD, StringType())).option("basePath", base).parquet(*paths)
+        current = spark.createDataFrame([(b, dt.date.fromisoformat(d)) for b, d in members], f"{BUILD} string, {SNAPSHOT} date")
+        found.append(rows.join(F.broadcast(current), [BUILD, SNAPSHOT], "left_semi").select(*map(col, schema.names)))
+    return found
+
+
+def read_published(spark: SparkSession, gold_root: str, table: str) -> DataFrame:
+    """One gold table of all published snapshots. Columns that a snapshot lacks
+    are null."""
+    layouts = published_layouts(spark, gold_root, table)
+    if not layouts:
+        raise NotPublishedError(f"no gold snapshot is published under {gold_root}")
+    rows = layouts[0]
+    for more in layouts[1:]:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    return rows
 
 
 def read_gold(spark: SparkSession, gold_root: str, table: str, date: str) -> DataFrame:
-    """Read one gold table of a published snapshot (the fact with ``year``
-    back in second position and as bigint)."""
-    status = [r["status"] for r in read_snapshot(spark, f"{gold_root}/{MANIFEST}", date).select("status").collect()]
-    if not status or any(s != "published" for s in status):
+    """One gold table of one published snapshot, without its date."""
+    layouts = published_layouts(spark, gold_root, table, date)
+    if not layouts:
         raise NotPublishedError(f"gold snapshot {date} is not published")
-    df = read_snapshot(spark, f"{gold_root}/{table}", date)
-    if table == FACT:
-        rest = [c for c in df.columns if c not in ("country_sk", "year")]
-        df = df.select("country_sk", col("year").cast("long").alias("year"), *rest)
-    return df
+    return layouts[0].where(col(SNAPSHOT) == F.lit(date).cast("date")).drop(SNAPSHOT)
 
 
-def published_snapshots(spark: SparkSession, gold_root: str) -> DataFrame:
-    """Manifest rows (snapshot_date, table_name, row_count) of every published
-    snapshot; snapshots being built are left out."""
-    m = spark.read.option("basePath", f"{gold_root}/{MANIFEST}").parquet(f"{gold_root}/{MANIFEST}")
-    done = m.groupBy("snapshot_date").agg(F.min(F.col("status") == "published").alias("ok")).where("ok")
-    return m.join(done, "snapshot_date", "left_semi").select(
-        F.col("snapshot_date").cast("date").alias("snapshot_date"), "table_name", "row_count"
-    )
+# ------------------------------------------------------------ building
+
+
+def _written(frame: DataFrame, gold_root: str, table: str, build: str) -> DataFrame:
+    """Write a table into its build's own folder and return the rows as written."""
+    parts = [SNAPSHOT, "year"] if table == FACT else [SNAPSHOT]
+    return write_partitioned(frame, f"{gold_root}/{table}/{BUILD}={build}", parts)
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of each table by snapshot; none for a snapshot without rows."""
+    counts = None
+    for name, rows in tables.items():
+        own = rows.groupBy(SNAPSHOT).agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name))
+        counts = own if counts is None else counts.unionByName(own)
+    return counts
+
+
+def _publish(tables: Mapping[str, DataFrame], dates: list[dt.date], gold_root: str, build: str) -> None:
+    """Let readers see a finished build: from here on it counts for ``dates``."""
+    spark = next(iter(tables.values())).sparkSession
+    counts = {(r["table_name"], r[SNAPSHOT]): r["row_count"] for r in row_counts(tables).collect()}
+    entries = [(t, counts.get((t, d), 0), build, rows.schema.json(), d.isoformat()) for d in dates for t, rows in tables.items()]
+    writer = spark.createDataFrame(entries, MANIFEST_SCHEMA).repartition(1).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT).parquet(f"{gold_root}/{MANIFEST}")
+
+
+def _dates(rows: DataFrame) -> list[dt.date]:
+    return sorted(r[SNAPSHOT] for r in rows.select(SNAPSHOT).distinct().collect())
+
+
+def aggregates(fact: DataFrame, top_n: int = gold.TOP_N) -> dict[str, DataFrame]:
+    """The three aggregate tables of a fact that holds many snapshots."""
+    return {
+        GLOBAL: gold.global_by_year(fact),
+        TOP: gold.top_emitters(fact, top_n),
+        PER_CAPITA: gold.per_capita(fact),
+    }
+
+
+def publish_star(silver_rows: DataFrame, gold_root: str) -> list[str]:
+    """Build and publish only the dimension and the fact, for silver rows whose
+    measures may be of any type; returns the snapshots' dates."""
+    build, dates = uuid.uuid4().hex, _dates(silver_rows)
+    if dates:
+        dim, fact = gold.star(silver_rows)
+        _publish({t: _written(rows, gold_root, t, build) for t, rows in ((DIM, dim), (FACT, fact))}, dates, gold_root, build)
+    return [d.isoformat() for d in dates]
+
+
+def publish_snapshots(silver_rows: DataFrame, gold_root: str, top_n: int = gold.TOP_N) -> list[str]:
+    """(Re)build and publish gold for every snapshot present in ``silver_rows``
+    (which must hold all rows of those snapshots); returns their dates.
+
+    Snapshots are modelled together, with keys of their own, and each table is
+    written in one job. The aggregates read the written fact, so its join runs
+    once.
+    """
+    require_columns(silver_rows, (*REQUIRED, SNAPSHOT), "silver")
+    build, dates = uuid.uuid4().hex, _dates(silver_rows)
+    if dates:
+        dim, fact = gold.star(silver_rows)
+        tables = {DIM: _written(dim, gold_root, DIM, build), FACT: _written(fact, gold_root, FACT, build)}
+        for name, rows in aggregates(tables[FACT], top_n).items():
+            tables[name] = _written(rows, gold_root, name, build)
+        _publish(tables, dates, gold_root, build)
+    return [d.isoformat() for d in dates]
 
 
 def build_gold(silver: DataFrame, gold_root: str, date: str, top_n: int = gold.TOP_N) -> DataFrame:
     """Publish the five gold tables of one silver snapshot under ``date``.
 
-    Every required column is checked before the first write. The dimension is
-    written first and read back, so the fact join broadcasts a materialized,
-    counted table; the aggregates read the written fact, so the silver
-    snapshot is scanned once more at most. Returns (table_name, row_count).
+    Required columns are checked before the first write. Returns the table
+    names and row counts.
     """
-    spark = silver.sparkSession
     try:
         require_columns(silver, REQUIRED, f"silver snapshot {date}")
     except ValueError as err:
         raise QualityError("columns", 0, str(err)) from err
-    _manifest(spark, gold_root, date, {}, "building")
-    counts: dict[str, int] = {}
-
-    write_snapshot(gold.build_dimension(silver, by=()), f"{gold_root}/{DIM}", date)
-    dim = read_snapshot(spark, f"{gold_root}/{DIM}", date)
-    counts[DIM] = dim.count()
-
-    fact = gold.build_fact(silver, dim, by=())
-    write_partitioned(fact, f"{gold_root}/{FACT}", date, ["year"])
-    written = read_snapshot(spark, f"{gold_root}/{FACT}", date)
-    rest = [c for c in written.columns if c not in ("country_sk", "year")]
-    fact = written.select("country_sk", col("year").cast("long").alias("year"), *rest)
-    counts[FACT] = fact.count()
-
-    for table, frame in (
-        (GLOBAL, gold.global_by_year(fact, by=())),
-        (TOP, gold.top_emitters(fact, top_n, by=())),
-        (PER_CAPITA, gold.per_capita(fact, by=())),
-    ):
-        write_snapshot(frame, f"{gold_root}/{table}", date)
-        counts[table] = read_snapshot(spark, f"{gold_root}/{table}", date).count()
-
-    _manifest(spark, gold_root, date, counts, "published")
-    return spark.createDataFrame([(t, counts[t]) for t in GOLD_TABLES], "table_name string, row_count long")
+    if not publish_snapshots(silver.withColumn(SNAPSHOT, F.lit(date).cast("date")), gold_root, top_n):
+        raise QualityError("empty", 0, f"silver snapshot {date} has no rows")
+    published = published_snapshots(silver.sparkSession, gold_root)
+    return published.where(col(SNAPSHOT) == F.lit(date).cast("date")).select("table_name", "row_count")
 
 
 def backfill_gold(silver_all: DataFrame, gold_root: str, top_n: int = gold.TOP_N) -> DataFrame:
     """Build gold for every snapshot of an all-snapshot silver table.
 
     Snapshots already published are skipped, so a restart completes only the
-    missing ones. The rest are modelled together (keys numbered within each
-    snapshot) and each table is written in one job, partitioned by snapshot
-    (and year for the fact) with dynamic overwrite, giving the same layout as
-    single-snapshot builds. Manifests are written last.
+    missing ones.
     """
     spark = silver_all.sparkSession
-    require_columns(silver_all, (*REQUIRED, "snapshot_date"), "silver")
-    done = []
-    if path_exists(spark, f"{gold_root}/{MANIFEST}"):
-        done = [r["snapshot_date"] for r in published_snapshots(spark, gold_root).select("snapshot_date").distinct().collect()]
-    todo = silver_all.where(~col("snapshot_date").isin(done)) if done else silver_all
-    publish_snapshots(todo, gold_root, top_n)
+    done = _dates(published_snapshots(spark, gold_root))
+    publish_snapshots(silver_all.where(~col(SNAPSHOT).isin(done)) if done else silver_all, gold_root, top_n)
     return published_snapshots(spark, gold_root)
 
 
-def publish_snapshots(silver_rows: DataFrame, gold_root: str, top_n: int = gold.TOP_N) -> list[str]:
-    """(Re)build and publish gold for every snapshot present in ``silver_rows``
-    (which must hold all rows of those snapshots); returns their dates.
+def compare_with_silver(silver_all: DataFrame, gold_root: str, top_n: int = gold.TOP_N) -> DataFrame:
+    """Per silver snapshot: how many gold tables are published, whether all five
+    are, and whether what lies on disk has as many rows as the silver rows give.
 
-    Each table is written in one job for all snapshots, partitioned by
-    snapshot (and year for the fact) with dynamic overwrite; manifests mark
-    the snapshots ``building`` first and ``published`` last.
+    Expected counts come from the silver rows alone, so rows lost while writing
+    or afterwards are found.
     """
-    spark = silver_rows.sparkSession
-    dates = sorted(r["snapshot_date"].isoformat() for r in silver_rows.select("snapshot_date").distinct().collect())
-    if not dates:
-        return dates
-    status_rows = [(d, t, 0, "building") for d in dates for t in GOLD_TABLES]
-    _write_manifests(spark.createDataFrame(status_rows, "snapshot_date string, table_name string, row_count long, status string"), gold_root)
-    by = ("snapshot_date",)
-    dim, fact = gold.star(silver_rows, by)
-    _write_tables({DIM: dim, FACT: fact}, gold_root)
-    # The aggregates read the written fact, so its join runs once.
-    written = spark.read.schema(fact.schema).parquet(f"{gold_root}/{FACT}")
-    fact = written.where(col("snapshot_date").isin([dt.date.fromisoformat(d) for d in dates]))
-    aggregates = {
-        GLOBAL: gold.global_by_year(fact, by),
-        TOP: gold.top_emitters(fact, top_n, by),
-        PER_CAPITA: gold.per_capita(fact, by),
-    }
-    _write_tables(aggregates, gold_root)
-    counts = None
-    for name in GOLD_TABLES:
-        t = spark.read.parquet(f"{gold_root}/{name}").where(F.col("snapshot_date").cast("string").isin(dates))
-        c = t.groupBy(F.col("snapshot_date").cast("string").alias("snapshot_date")).agg(
-            F.count(F.lit(1)).alias("row_count")
-        ).withColumn("table_name", F.lit(name))
-        counts = c if counts is None else counts.unionByName(c)
-    _write_manifests(counts.withColumn("status", F.lit("published")), gold_root)
-    return dates
-
-
-def _write_tables(tables: dict[str, DataFrame], gold_root: str) -> None:
-    """Write each table, replacing only the snapshots that it holds."""
-    for name, frame in tables.items():
-        parts = ["snapshot_date", "year"] if name == FACT else ["snapshot_date"]
-        target = f"{gold_root}/{name}"
-        writer = frame.hint("rebalance", *parts).write.partitionBy(*parts)
-        if path_exists(frame.sparkSession, target):
-            # Replace only the snapshots being built; others stay published.
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
-        else:
-            # Nothing to replace yet: a plain write skips the per-partition
-            # renames of a dynamic overwrite.
-            writer.mode("errorifexists").parquet(target)
-
-
-def _write_manifests(manifest: DataFrame, gold_root: str) -> None:
-    (
-        manifest.select("snapshot_date", "table_name", "row_count", "status")
-        .repartition(1)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(f"{gold_root}/{MANIFEST}")
+    spark = silver_all.sparkSession
+    dim, fact = gold.star(silver_all)
+    expected = row_counts({DIM: dim, FACT: fact, **aggregates(fact, top_n)}).withColumnRenamed("row_count", "expected")
+    listed = published_snapshots(spark, gold_root).select(SNAPSHOT, "table_name", F.lit(True).alias("listed"))
+    on_disk = row_counts({t: read_published(spark, gold_root, t) for t in GOLD_TABLES})
+    every = silver_all.select(SNAPSHOT).distinct().select(SNAPSHOT, F.explode(F.array(*map(F.lit, GOLD_TABLES))).alias("table_name"))
+    keys = [SNAPSHOT, "table_name"]
+    joined = every.join(listed, keys, "left").join(expected, keys, "left").join(on_disk, keys, "left").fillna(0)
+    return joined.groupBy(SNAPSHOT).agg(
+        F.count("listed").alias("tables"),
+        F.min(F.col("expected") == F.col("row_count")).alias("counts_match"),
+        (F.count("listed") == len(GOLD_TABLES)).alias("published"),
     )
 
 
@@ -239,23 +268,9 @@ def bronze_to_gold_latest(
 
 
 def gold_publish_consistency(spark: SparkSession, data_dir: str, gold_root: str | None = None) -> DataFrame:
-    """Build every snapshot's gold and report, per snapshot, what readers see:
-    published snapshots with all five tables and their row counts, checked
-    against the tables actually on disk."""
+    """Publish every snapshot's gold and check what readers see of it against
+    the silver rows."""
     root = gold_root or work_dir(spark, "gold")
-    manifest = gold_backfill_all_snapshots(spark, data_dir, root)
-    on_disk = None
-    for name in GOLD_TABLES:
-        t = spark.read.parquet(f"{root}/{name}")
-        c = t.groupBy(F.col("snapshot_date").cast("date").alias("snapshot_date")).agg(
-            F.count(F.lit(1)).alias("rows_on_disk")
-        ).withColumn("table_name", F.lit(name))
-        on_disk = c if on_disk is None else on_disk.unionByName(c)
-    joined = manifest.join(on_disk, ["snapshot_date", "table_name"], "left")
-    return joined.groupBy("snapshot_date").agg(
-        F.count(F.lit(1)).alias("tables"),
-        F.min(F.col("row_count") == F.col("rows_on_disk")).alias("counts_match"),
-    ).withColumn("published", F.col("tables") == len(GOLD_TABLES))
-
-
-__all__ = ["GOLD_TABLES", "NotPublishedError", "backfill_gold", "build_gold", "published_snapshots", "read_gold"]
+    silver_all = read_table(spark, data_dir, "emission_snapshots")
+    backfill_gold(silver_all, root)
+    return compare_with_silver(silver_all, root)

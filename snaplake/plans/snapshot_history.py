@@ -17,7 +17,7 @@ from ..session import stored, work_dir
 from ..sources.lake import path_exists
 from ..sources.tables import read_table
 from . import gold
-from .publish import DIM, FACT, GLOBAL, GOLD_TABLES, PER_CAPITA, TOP, backfill_gold
+from .publish import DIM, FACT, GLOBAL, GOLD_TABLES, PER_CAPITA, TOP, backfill_gold, read_published
 
 SNAPSHOT = gold.SNAPSHOT
 UNIT = ("country_id", "country", "continent")
@@ -117,7 +117,7 @@ def gold_changes(spark: SparkSession, gold_root: str) -> DataFrame:
     Rows are matched on natural keys, since each snapshot numbers its countries
     anew. Sums that differ only by the order of addition count as equal.
     """
-    tables = {name: spark.read.parquet(f"{gold_root}/{name}").withColumn(SNAPSHOT, col(SNAPSHOT).cast("date")) for name in GOLD_TABLES}
+    tables = {name: read_published(spark, gold_root, name) for name in GOLD_TABLES}
     fact, by = tables[FACT], (SNAPSHOT,)
 
     def named(rows: DataFrame) -> DataFrame:

@@ -41,18 +41,17 @@ def write_snapshot(df: DataFrame, root: str, date: str) -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, root: str, date: str, by: Sequence[str]) -> str:
-    """Write snapshot ``date`` with a directory per value of ``by``.
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+    """Write a new folder with a directory per value of ``by``, and return the
+    rows as written.
 
-    The whole snapshot directory is replaced, so values that vanished from
-    the input leave no stale directories, whatever overwrite mode the session
-    has. A rebalance (not a plain repartition by value) lets adaptive
+    An existing folder is never replaced: a new version of a table gets a folder
+    of its own, so readers of the old one aren't disturbed and no stale values
+    survive. A rebalance (not a plain repartition by value) lets adaptive
     execution split a hot value over several tasks and merge small ones.
     """
-    path = snapshot_dir(root, date)
-    writer = df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*by).parquet(path)
-    return path
+    df.hint("rebalance", *by).write.partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*[f"`{c.replace('`', '``')}`" for c in df.columns])
 
 
 def read_snapshot(spark: SparkSession, root: str, date: str, schema: StructType | None = None) -> DataFrame:
@@ -61,7 +60,6 @@ def read_snapshot(spark: SparkSession, root: str, date: str, schema: StructType
     return reader.parquet(snapshot_dir(root, date))
 
 
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the Hadoop file system of the path."""
     jvm = spark.sparkContext._jvm

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.publish import GLOBAL, published_snapshots, publish_snapshots
+from ..plans.publish import GLOBAL, publish_snapshots, read_published
 from ..session import work_dir
 from .common import run_available, stream_table
 
@@ -53,11 +53,7 @@ def run_gold_stream(silver_stream: DataFrame, gold_root: str, seen_root: str, ch
 
 def global_totals(spark: SparkSession, gold_root: str) -> DataFrame:
     """Yearly global totals of every published gold snapshot."""
-    agg = spark.read.parquet(f"{gold_root}/{GLOBAL}").withColumn(SNAPSHOT, F.col(SNAPSHOT).cast("date"))
-    done = published_snapshots(spark, gold_root).select(SNAPSHOT).distinct()
-    return agg.join(done, SNAPSHOT, "left_semi").select(
-        SNAPSHOT, "year", "total_co2", "avg_co2", "country_count"
-    )
+    return read_published(spark, gold_root, GLOBAL)
 
 
 def gold_stream_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,12 +42,50 @@ def test_gold_snapshot_rerun_and_reader_guard(spark, sf001, scratch):
     counts = {r["table_name"]: r["row_count"] for r in publish.gold_build_snapshot(spark, sf001, scratch).collect()}
     again = {r["table_name"]: r["row_count"] for r in publish.gold_build_snapshot(spark, sf001, scratch).collect()}
     assert counts == again
-    latest = sorted(d for d in os.listdir(f"{scratch}/dim_country"))[-1].split("=")[1]
+    latest = str(publish.published_snapshots(spark, scratch).first().snapshot_date)
     assert publish.read_gold(spark, scratch, "fact_emissions", latest).count() == counts["fact_emissions"]
-    with pytest.raises(Exception):
+    with pytest.raises(publish.NotPublishedError):
         publish.read_gold(spark, scratch, "fact_emissions", "1999-01-01")
 
 
+def _silver(spark, co2):
+    # Made-up silver rows of one snapshot.
+    rows = [("Arcadia", 2020, "ARC", 10.0, co2), ("World", 2021, None, None, co2)]
+    return spark.createDataFrame(rows, "country string, year long, iso_code string, population double, co2 double")
+
+
+def test_readers_keep_their_build_and_never_see_half_of_one(spark, scratch, monkeypatch):
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(publish.gold, "per_capita", fail)
+        with pytest.raises(RuntimeError):
+            publish.build_gold(_silver(spark, 1.0), scratch, "2026-01-01")
+    with pytest.raises(publish.NotPublishedError):
+        publish.read_gold(spark, scratch, publish.FACT, "2026-01-01")
+    publish.build_gold(_silver(spark, 2.0), scratch, "2026-01-01")
+    opened = publish.read_gold(spark, scratch, publish.FACT, "2026-01-01")
+    publish.build_gold(_silver(spark, 3.0).where("year = 2020"), scratch, "2026-01-01")
+    assert [tuple(r) for r in opened.orderBy("year").collect()] == [(1, 2020, 10.0, 2.0), (None, 2021, None, 2.0)]
+    assert [tuple(r) for r in publish.read_gold(spark, scratch, publish.FACT, "2026-01-01").collect()] == [(1, 2020, 10.0, 3.0)]
+
+
+def test_tables_without_rows_are_published(spark, scratch):
+    counts = publish.build_gold(_silver(spark, 1.0).where("iso_code is null"), scratch, "2026-01-01")
+    assert {r.table_name: r.row_count for r in counts.collect()} == dict(zip(publish.GOLD_TABLES, (0, 1, 1, 0, 0)))
+    assert publish.read_gold(spark, scratch, publish.DIM, "2026-01-01").count() == 0
+
+
+def test_lost_rows_are_reported(spark, sf0001, scratch):
+    found = publish.gold_publish_consistency(spark, sf0001, scratch).collect()
+    assert found and all((r.tables, r.counts_match, r.published) == (5, True, True) for r in found)
+    silver_rows = read_table(spark, sf0001, "emission_snapshots")
+    day = found[0].snapshot_date
+    more = silver_rows.unionByName(silver_rows.where(silver_rows["snapshot_date"] == day).limit(1))
+    assert {r.snapshot_date for r in publish.compare_with_silver(more, scratch).collect() if not r.counts_match} == {day}
+
+
 def test_gold_backfill_matches_all_snapshot_queries(spark, sf001, scratch):
     from snaplake.plans import gold
 
