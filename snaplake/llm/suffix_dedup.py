@@ -31,7 +31,6 @@ GRAM = 24
 SHARD_BYTES = 128 << 10
 CONTEXT_BYTES = 4 << 20
 LAST_ID = (1 << 63) - 1
-CONTENT_BITS = 48
 # A string reaches this far beyond its anchor on one side at least.
 SIDE = (LENGTH - GRAM) // 2
 
@@ -86,7 +85,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     back = np.cumprod(np.full(n, INVERSE))
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * np.cumprod(np.full(n, BASE)), out=total[1:])
-    content = (_range_hashes(total, back, first, end) >> np.uint64(64 - CONTENT_BITS)).astype(np.int64)
+    content = _range_hashes(total, back, first, end).view(np.int64)
     before = _range_hashes(total, back, np.maximum(anchor - SIDE, 0), anchor + GRAM)
     after = _range_hashes(total, back, anchor, np.minimum(anchor + GRAM + SIDE, n))
     before, after = (side >> np.uint64(48) | np.uint64(1) for side in (before, after))
